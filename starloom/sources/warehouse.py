@@ -3,9 +3,9 @@
 Tables are Parquet tables in the session catalog.  Loads bind columns by
 name (``saveAsTable`` in append mode), never by position, so a stored
 table whose columns are in another order is still filled correctly.
-Partitioned tables are written with rows range-partitioned on the
-partition and cluster columns and sorted within each task, so one large
-day is split over several sorted files instead of one task.
+Partitioned tables are written with rows rebalanced on the partition
+columns and sorted within each task, so a large day is split over several
+sorted files instead of one task.
 """
 
 from __future__ import annotations
@@ -30,14 +30,20 @@ def ensure_tables(spark: SparkSession, database: str, specs: Mapping[str, TableS
         spark.sql(spec.ddl(database))
 
 
-def laid_out(df: DataFrame, spec: TableSpec, tasks: int | None = None) -> DataFrame:
-    """Rows arranged for the table's layout: partition, then cluster order."""
+def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows arranged for the table's layout: partition, then cluster order.
+
+    For partitioned tables the rows are rebalanced on the partition columns:
+    each storage partition goes to few tasks (few files), and adaptive
+    execution splits a partition that is too large (a hot day) over several
+    tasks and merges small ones, without a sampling pass over the input.
+    Each task then sorts its rows by partition and cluster columns.
+    """
     order = [*spec.partition_by, *spec.cluster_by]
     if not order:
         return df
     if spec.partition_by:
-        n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *order)
+        df = df.hint("rebalance", *spec.partition_by)
     return df.sortWithinPartitions(*order)
 
 

@@ -86,7 +86,8 @@ def fact_to_sink(stream: DataFrame, allocations: DataFrame, sink: str, checkpoin
     measured size allows.
     """
     entries = distinct_entries(stream, delay)
-    fact = build_fact(allocations, entries, unmatched="drop")
+    # One writer task per day and batch keeps the number of files per batch small.
+    fact = build_fact(allocations, entries, unmatched="drop").repartition("date")
     w = fact.writeStream.format("parquet").outputMode("append").partitionBy("date") \
         .option("checkpointLocation", checkpoint).option("path", sink)
     return _finish(_run(w, trigger_once), trigger_once)
