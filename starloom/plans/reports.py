@@ -253,7 +253,9 @@ def allocation_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         *keys,
         "allocations",
         F.coalesce(F.col("entries"), F.lit(0)).cast("long").alias("entries"),
-        (F.col("allocation_rows") * F.coalesce(F.col("entry_rows"), F.lit(0))).cast("long").alias("fact_rows"),
+        # The fact keeps one (null-keyed) row per allocation row when the key has no entry.
+        (F.col("allocation_rows") * F.greatest(F.coalesce(F.col("entry_rows"), F.lit(0)), F.lit(1)))
+        .cast("long").alias("fact_rows"),
         F.coalesce(F.col("logged_hours"), F.lit(0.0)).alias("logged_hours"),
         F.coalesce(F.col("allocation_rows") * F.col("row_hours"), F.lit(0.0)).alias("fact_hours"),
     )

@@ -6,7 +6,7 @@ r AS (SELECT client, project, name, count(*) AS erows, sum(hours) AS rhours FROM
 u AS (SELECT client, project, name, count(*) AS entries, sum(hours) AS uhours
       FROM (SELECT DISTINCT entry_id, client, project, name, hours FROM time_entries) GROUP BY 1, 2, 3)
 SELECT a.client, a.project, a.name, a.allocations, coalesce(u.entries, 0) AS entries,
-       a.arows * coalesce(r.erows, 0) AS fact_rows, coalesce(u.uhours, 0) AS logged_hours,
+       a.arows * greatest(coalesce(r.erows, 0), 1) AS fact_rows, coalesce(u.uhours, 0) AS logged_hours,
        coalesce(a.arows * r.rhours, 0) AS fact_hours
 FROM a
 LEFT JOIN r ON a.client = r.client AND a.project = r.project AND a.name = r.name
