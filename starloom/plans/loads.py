@@ -77,9 +77,12 @@ def load_star(
     database: str,
     mode: str = "append",
     specs: Mapping[str, TableSpec] = STAR_SPECS,
+    write: bool = True,
 ) -> DataFrame:
     """Validate every table, then write all of them or none.
 
+    With ``write=False`` nothing is written whatever the checks find.
+
     Creates missing tables first (existing ones are left alone).  The
     checks run as one aggregate per table before any write; the writes then
     bind columns by name.  Returns one report row per table.
@@ -92,7 +95,7 @@ def load_star(
         spec = specs[name]
         schema_ok = schema_ok and not schema_problems(df, spec)
         health[name] = table_health(df, spec).first()
-    ok = schema_ok and all(h["bad_rows"] == 0 for h in health.values())
+    ok = write and schema_ok and all(h["bad_rows"] == 0 for h in health.values())
     if ok:
         for name, df in built.items():
             warehouse.write_table(df, specs[name], database, mode)

@@ -143,3 +143,20 @@ def typed_sources(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         "note", "billable",
     )
     return alloc, entries
+
+
+def read_export_files(spark, path: str, kind: str) -> DataFrame:
+    """CSV export files on disk (a file, folder or glob) as one row per file.
+
+    Each file is read whole, so quoted line breaks never split a record
+    across tasks; ``file_id`` is a hash of the file's path.  The result has
+    the shape ``parse_exports`` takes.
+    """
+    if kind not in STANDARD_HEADERS:
+        raise ValueError(f"kind must be one of {sorted(STANDARD_HEADERS)}")
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.input_file_name()).alias("file_id"),
+        F.lit(kind).alias("kind"),
+        F.col("value").alias("body"),
+    )
