@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +24,7 @@ from starloom.operators.facts import FACT_CLUSTER_COLUMNS, FACT_COLUMNS, build_f
 from starloom.operators.quality import clean_allocations, with_entry_reason
 from starloom.operators.validation import TableSpec, schema_problems, table_health, validate_bundle
 from starloom.plans.star import build_star
-from starloom.runtime import new_database_name, new_run_dir, shared_root
+from starloom.runtime import new_database_name, new_run_dir
 from starloom.sources import tables, warehouse
 
 
@@ -89,12 +90,13 @@ def load_star(
     """
     spark = next(iter(built.values())).sparkSession
     warehouse.ensure_tables(spark, database, specs)
-    health = {}
-    schema_ok = True
+    schema_ok = all(not schema_problems(df, specs[name]) for name, df in built.items())
+    # All tables are checked in one job: one health row per table.
+    checks = None
     for name, df in built.items():
-        spec = specs[name]
-        schema_ok = schema_ok and not schema_problems(df, spec)
-        health[name] = table_health(df, spec).first()
+        h = table_health(df, specs[name]).select(F.lit(name).alias("table_name"), "rows", "bad_rows")
+        checks = h if checks is None else checks.unionByName(h)
+    health = {r["table_name"]: r for r in checks.collect()}
     ok = write and schema_ok and all(h["bad_rows"] == 0 for h in health.values())
     if ok:
         for name, df in built.items():
@@ -257,14 +259,16 @@ def dimension_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
 def quarantine_entries(entries: DataFrame, allocations: DataFrame, staging_path: str, quarantine_path: str) -> None:
     """Write clean entries to staging and rejected ones, with reason, to quarantine.
 
-    Entries are checked once per entry id; the reasons are computed in one
-    pass and both outputs are written from a checkpoint of it, so the rules
-    are not evaluated twice.
+    Entries are checked once per entry id; the judged rows are kept (memory,
+    spilling to disk) for the two writes, so the rules are evaluated once.  A
+    lost executor's blocks are recomputed from the short lineage.
     """
-    shared_root(entries.sparkSession)
-    judged = with_entry_reason(entries.distinct(), allocations).checkpoint()
-    judged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(staging_path)
-    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    judged = with_entry_reason(entries.distinct(), allocations).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(staging_path)
+        judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        judged.unpersist()
 
 
 def bad_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
