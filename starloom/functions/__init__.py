@@ -1,7 +1,7 @@
 """Column expressions used throughout the star build."""
 
 from starloom.functions.keys import composite_key, surrogate_key
-from starloom.functions.dates import iso_date, mdy_date, utc_date, week_start
+from starloom.functions.dates import iso_date, mdy_date, parse_date, utc_date, week_start
 from starloom.functions.recode import recode, yes_no
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "composite_key",
     "iso_date",
     "mdy_date",
+    "parse_date",
     "utc_date",
     "week_start",
     "recode",

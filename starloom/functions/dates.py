@@ -35,6 +35,19 @@ def mdy_date(c: Column | str) -> Column:
     return F.when(shaped, F.try_to_date(c, "M/d/yyyy"))
 
 
+def parse_date(c: Column | str, fmt: str | None = None) -> Column:
+    """Date of a text in one stated format; null for any other text.
+
+    Without ``fmt`` this is ``iso_date``.  Formats are never guessed: a file
+    written ``7/3/2023`` is read with ``fmt="M/d/yyyy"``.
+    """
+    if fmt is None:
+        return iso_date(c)
+    if fmt == "M/d/yyyy":
+        return mdy_date(c)
+    return F.try_to_date(_col(c), fmt)
+
+
 def week_start(d: Column | str) -> Column:
     """Monday of the ISO week holding date ``d``."""
     d = _col(d)

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import iso_date, iso_text
+from starloom.functions.dates import iso_text, parse_date
 from starloom.functions.keys import DEFAULT_KEY_LENGTH, composite_key, surrogate_key
 from starloom.functions.recode import yes_no
 from starloom.runtime import bounded_broadcast
@@ -101,9 +101,13 @@ def build_fact(
     unmatched: str = "keep",
     key_length: int = DEFAULT_KEY_LENGTH,
     max_broadcast_bytes: int | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """The work-tracking fact, 13 columns in ``FACT_COLUMNS`` order.
 
+    Dates are read in ``date_format`` (strict ``YYYY-MM-DD`` by default);
+    other texts give null dates.
+
     Allocation-side keys and dates are computed once per allocation, before
     the join; only the task key and the row id are computed per pair.
     Dimension ids are recomputed from names rather than looked up, since
@@ -116,13 +120,13 @@ def build_fact(
         surrogate_key("role", key_length).alias("role_id"),
         surrogate_key("name", key_length).alias("person_id"),
         F.col("estimated_hours").cast("double").alias("estimated_hours"),
-        iso_date("start_date").alias("start_date"),
-        iso_date("end_date").alias("end_date"),
+        parse_date("start_date", date_format).alias("start_date"),
+        parse_date("end_date", date_format).alias("end_date"),
     )
     e = entries.select(
         *JOIN_KEYS,
         surrogate_key("task", key_length).alias("task_id"),
-        iso_date("date").alias("date"),
+        parse_date("date", date_format).alias("date"),
         yes_no("billable").alias("billable"),
         F.col("hours").cast("double").alias("hours_logged"),
         F.col("note").alias("task_note"),

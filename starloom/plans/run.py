@@ -1,7 +1,7 @@
 """The whole star run from CSV exports on disk, as a command.
 
     python -m starloom.plans.run --allocations <csv path> --time-entries <csv path> \
-        --database <name> [--location <folder>] [--mode append|overwrite]
+        --database <name> [--location <folder>] [--mode append|overwrite] [--date-format M/d/yyyy]
 
 Reads both exports (binding columns by header name, rejecting records with
 a wrong field count), builds the five dimensions, the calendar and the
@@ -40,6 +40,7 @@ def run(
     database: str,
     location: str | None = None,
     mode: str = "append",
+    date_format: str | None = None,
 ) -> DataFrame:
     """Build, validate and load the star; returns the per-table load report.
 
@@ -48,7 +49,7 @@ def run(
     """
     warehouse.ensure_namespace(spark, database, location)
     alloc, entries, rejected = read_sources(spark, allocations_path, entries_path)
-    built = build_star(alloc, entries, spark)
+    built = build_star(alloc, entries, spark, date_format)
     clean = rejected.limit(1).count() == 0
     return load_star(built, database, mode, write=clean)
 
@@ -60,9 +61,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--database", required=True)
     parser.add_argument("--location")
     parser.add_argument("--mode", choices=["append", "overwrite"], default="append")
+    parser.add_argument("--date-format", help="format of the date texts, e.g. M/d/yyyy (default: YYYY-MM-DD)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("starloom-run").getOrCreate()
-    report = run(spark, args.allocations, args.time_entries, args.database, args.location, args.mode)
+    report = run(spark, args.allocations, args.time_entries, args.database, args.location, args.mode,
+                 args.date_format)
     for r in report.collect():
         print(f"{r.table_name}\t{r.rows_built}\t{r.bad_rows}\t{r.loaded}")
 

@@ -57,7 +57,12 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar(spark)
 
 
-def build_star(allocations: DataFrame, entries: DataFrame, spark: SparkSession | None = None) -> dict[str, DataFrame]:
+def build_star(
+    allocations: DataFrame,
+    entries: DataFrame,
+    spark: SparkSession | None = None,
+    date_format: str | None = None,
+) -> dict[str, DataFrame]:
     """The seven star tables as lazy DataFrames, keyed by table name."""
     spark = spark or allocations.sparkSession
     return {
@@ -67,7 +72,7 @@ def build_star(allocations: DataFrame, entries: DataFrame, spark: SparkSession |
         "dim_persons": build_dimension(allocations, "name"),
         "dim_tasks": build_dimension(entries, "task"),
         "dim_time": calendar(spark),
-        "fact_work_tracking": build_fact(allocations, entries),
+        "fact_work_tracking": build_fact(allocations, entries, date_format=date_format),
     }
 
 

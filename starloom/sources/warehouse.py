@@ -47,12 +47,16 @@ def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.sortWithinPartitions(*order)
 
 
-def write_table(df: DataFrame, spec: TableSpec, database: str, mode: str = "append") -> None:
-    """Write ``df`` into ``database.spec.name``, binding columns by name."""
+def write_table(df: DataFrame, spec: TableSpec, database: str, mode: str = "append",
+                file_format: str = "parquet") -> None:
+    """Write ``df`` into ``database.spec.name``, binding columns by name.
+
+    ``file_format`` must match the table's when it already exists.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     out = laid_out(spec.conform(df), spec)
-    writer = out.write.mode(mode).format("parquet")
+    writer = out.write.mode(mode).format(file_format)
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.saveAsTable(f"`{database}`.`{spec.name}`")

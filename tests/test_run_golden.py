@@ -33,12 +33,12 @@ def _write(folder, name, text):
     return path
 
 
-def _run(spark, allocations=ALLOCATIONS, entries=ENTRIES, mode="append", database=None):
+def _run(spark, allocations=ALLOCATIONS, entries=ENTRIES, mode="append", database=None, date_format=None):
     folder = tempfile.mkdtemp(prefix="golden-")
     a = _write(folder, "allocations.csv", allocations)
     e = _write(folder, "time_entries.csv", entries)
     database = database or new_database_name("golden")
-    report = run.run(spark, a, e, database, os.path.join(new_run_dir(spark, "golden"), "wh"), mode)
+    report = run.run(spark, a, e, database, os.path.join(new_run_dir(spark, "golden"), "wh"), mode, date_format)
     return {r.table_name: r for r in report.collect()}, database
 
 
@@ -110,3 +110,20 @@ def test_accepted_variants(spark):
     for label, e in cases.items():
         report, _ = _run(spark, ALLOCATIONS, e)
         assert all(r.loaded for r in report.values()), label
+
+
+def _to_mdy(text):
+    import re
+
+    return re.sub(r"(\d{4})-(\d{2})-(\d{2})", lambda m: f"{int(m[2])}/{int(m[3])}/{m[1]}", text)
+
+
+def test_month_day_year_files_need_their_format(spark):
+    a, e = _to_mdy(ALLOCATIONS), _to_mdy(ENTRIES)
+    assert "7/3/2023" in e
+    report, _ = _run(spark, a, e)
+    assert not any(r.loaded for r in report.values())
+    report, db = _run(spark, a, e, date_format="M/d/yyyy")
+    assert all(r.loaded for r in report.values())
+    dates = {r.date.isoformat() for r in warehouse.read_stored(spark, db, loads.STAR_SPECS["fact_work_tracking"]).collect()}
+    assert dates == {"2023-07-03", "2023-07-04", "2023-07-29"}
