@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from starloom.operators.facts import build_fact
+from starloom.runtime import new_run_dir
 from starloom.sources import tables
 from starloom.sources.csv_exports import header_audit, parse_exports, typed_sources
+from starloom.sources.warehouse import stage
 
 
 def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +23,12 @@ def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work-tracking fact built straight from the raw CSV exports."""
-    records = parse_exports(tables.export_files(spark, data_dir))
+    """The work-tracking fact built straight from the raw CSV exports.
+
+    The files are parsed once into a staged table in the shared folder; the
+    fact's branches then read the staged records instead of parsing again.
+    """
+    staged = os.path.join(new_run_dir(spark, "csv_records"), "records")
+    records = stage(parse_exports(tables.export_files(spark, data_dir)), staged)
     alloc, entries = typed_sources(records)
     return build_fact(alloc, entries)
