@@ -198,19 +198,25 @@ def refresh_fact(
     ).distinct()
     fact = build_fact(allocations, current.drop("logged_at", "last_changed_at"))
     # Distinct days are bounded by the calendar (under 3.7 million, 4 bytes each).
-    fresh = fact.join(F.broadcast(touched), "date", "left_semi").unionByName(fact.where(F.col("date").isNull()))
-    stored_order = spark.table(table).columns
-    out = warehouse.laid_out(spec.conform(fresh), spec).select(*stored_order)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+    marks = F.broadcast(touched.withColumn("__touched", F.lit(True)))
+    fresh = fact.join(marks, "date", "left").where(F.col("__touched") | F.col("date").isNull()).drop("__touched")
+    # The fresh rows feed the write and the list of emptied days: keep them once.
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out.write.mode("overwrite").insertInto(table)
+        stored_order = spark.table(table).columns
+        out = warehouse.laid_out(spec.conform(fresh), spec).select(*stored_order)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            out.write.mode("overwrite").insertInto(table)
+        finally:
+            spark.conf.set(key, previous)
+        # Touched days that now hold no rows keep their old files; drop them.
+        kept = fresh.select("date").where(F.col("date").isNotNull()).distinct()
+        emptied = [r["date"] for r in touched.join(kept, "date", "left_anti").collect()]
     finally:
-        spark.conf.set(key, previous)
-    # Touched days that now hold no rows keep their old files; drop them.
-    kept = fresh.select("date").where(F.col("date").isNotNull()).distinct()
-    emptied = [r["date"] for r in touched.join(kept, "date", "left_anti").collect()]
+        fresh.unpersist()
     if emptied:
         parts = ", ".join(f"PARTITION (`date` = DATE '{d.isoformat()}')" for d in emptied)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
