@@ -228,9 +228,13 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = STAR_SPECS["fact_work_tracking"]
     warehouse.ensure_tables(spark, database, {spec.name: spec})
     alloc = tables.allocations(spark, data_dir)
-    base = snapshot_by_id(tables.time_entries(spark, data_dir))
-    warehouse.write_table(build_fact(alloc, base), spec, database, "overwrite")
-    refresh_fact(alloc, base, tables.entry_updates(spark, data_dir), database, spec)
+    # The deduplicated snapshot feeds the first load and every step of the refresh.
+    base = snapshot_by_id(tables.time_entries(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        warehouse.write_table(build_fact(alloc, base), spec, database, "overwrite")
+        refresh_fact(alloc, base, tables.entry_updates(spark, data_dir), database, spec)
+    finally:
+        base.unpersist()
     return warehouse.read_stored(spark, database, spec)
 
 
