@@ -10,8 +10,8 @@ delivered.  Applying a feed is therefore idempotent and order-free.
 Plan shape: winners are found by a grouped ``max`` over a struct that
 sorts by (changed_at, change_id), which Spark pre-aggregates map-side, so
 an entry with many changes never piles up in one task.  The snapshot is
-hash-partitioned on the entry id once; the merge join then reuses that
-partitioning on both sides.
+deduplicated by entry id with a partial aggregate (one shuffle); the merge
+join then reuses that partitioning on both sides.
 """
 
 from __future__ import annotations
@@ -25,9 +25,14 @@ ID = "entry_id"
 
 
 def snapshot_by_id(entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per entry id (copies are identical), hash-partitioned by id."""
+    """One row per entry id (copies are identical), hash-partitioned by id.
+
+    Copies are collapsed map-side before the shuffle (a partial aggregate),
+    so an entry exported a huge number of times never fills one task; the
+    result comes out partitioned by id, which the merge join then reuses.
+    """
     cols = columns or [c for c in entries.columns if c != ID]
-    return entries.select(ID, *cols).repartition(ID).distinct()
+    return entries.select(ID, *cols).dropDuplicates([ID])
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
