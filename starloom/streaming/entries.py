@@ -20,6 +20,8 @@ from starloom.operators.facts import build_fact
 from starloom.sources.tables import ENTRY_UPDATES_SCHEMA, ENTRY_VALUE_COLUMNS, TIME_ENTRIES_SCHEMA
 
 DEFAULT_DEDUP_DELAY = "7 days"
+# Writer tasks a day's fact rows are spread over in each micro-batch.
+WRITERS_PER_DAY = 4
 STATE_BUCKETS = 64
 
 
@@ -86,8 +88,10 @@ def fact_to_sink(stream: DataFrame, allocations: DataFrame, sink: str, checkpoin
     measured size allows.
     """
     entries = distinct_entries(stream, delay)
-    # One writer task per day and batch keeps the number of files per batch small.
-    fact = build_fact(allocations, entries, unmatched="drop").repartition("date")
+    # Few writer tasks per day and batch keep the files per batch few, while a
+    # day holding most of a batch is still spread over several tasks.
+    salt = F.pmod(F.xxhash64("work_tracking_id", "hours_logged", "task_note"), F.lit(WRITERS_PER_DAY))
+    fact = build_fact(allocations, entries, unmatched="drop").repartition("date", salt)
     w = fact.writeStream.format("parquet").outputMode("append").partitionBy("date") \
         .option("checkpointLocation", checkpoint).option("path", sink)
     return _finish(_run(w, trigger_once), trigger_once)
