@@ -308,3 +308,33 @@ def planned_vs_logged_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     p = F.coalesce(F.col("planned_hours"), F.lit(0.0))
     lg = F.coalesce(F.col("logged_hours"), F.lit(0.0))
     return j.select("name", "week_start", p.alias("planned_hours"), lg.alias("logged_hours"), (lg - p).alias("gap"))
+
+
+def person_allocation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person and day: allocations active, planned and logged hours, and flags.
+
+    Planned days are the Monday-to-Friday days of valid allocations with an
+    estimate (see ``planned_days``); logged days come from entries (one per
+    entry) with a valid date.  Both sides are aggregated per (name, date)
+    before a full outer join.  ``idle``: planned but nothing logged;
+    ``double_booked``: two or more allocations active; ``unplanned``: time
+    logged on a day without any allocation.
+    """
+    planned = planned_days(tables.allocations(spark, data_dir)).groupBy("name", "date").agg(
+        F.count(F.lit(1)).alias("allocations"), F.sum("planned_hours").alias("planned_hours")
+    )
+    logged = dated_entries(spark, data_dir, "name", "hours").groupBy("name", F.col("day").alias("date")).agg(
+        hours_sum("hours").alias("logged_hours"), F.count(F.lit(1)).alias("entries")
+    )
+    j = planned.join(logged, ["name", "date"], "full")
+    allocs = F.coalesce(F.col("allocations"), F.lit(0)).cast("long")
+    entries = F.coalesce(F.col("entries"), F.lit(0)).cast("long")
+    return j.select(
+        "name", "date", allocs.alias("allocations"),
+        F.coalesce(F.col("planned_hours"), F.lit(0.0)).alias("planned_hours"),
+        F.coalesce(F.col("logged_hours"), F.lit(0.0)).alias("logged_hours"),
+        entries.alias("entries"),
+        ((allocs > 0) & (entries == 0)).alias("idle"),
+        (allocs >= 2).alias("double_booked"),
+        ((allocs == 0) & (entries > 0)).alias("unplanned"),
+    )

@@ -19,6 +19,7 @@ AUDITS = [
     "planned_hours_by_day",
     "planned_vs_logged_by_week",
     "dimension_key_lookup",
+    "person_allocation_timeline",
 ]
 
 
