@@ -90,6 +90,7 @@ def allocation_overlaps(spark: SparkSession, data_dir: str, bucket_days: int = 2
 
 
 def work_tracking_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact ids shared by several fact rows, since the id omits hours, note and billable."""
     fact = build_fact(tables.allocations(spark, data_dir), tables.time_entries(spark, data_dir))
     agg = fact.where(F.col("work_tracking_id").isNotNull()).groupBy("work_tracking_id").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.sum("hours_logged").alias("hours")
@@ -153,6 +154,7 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids exported more than once in the allocation, entry and change tables, with their copies."""
     parts = [
         ("allocations", "allocation_id"),
         ("time_entries", "entry_id"),
@@ -172,6 +174,7 @@ def time_entries_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recode_billable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported billable text with its boolean reading and frequency."""
     e = tables.time_entries(spark, data_dir).groupBy(F.col("billable").alias("billable_text")).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -179,6 +182,7 @@ def recode_billable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_entry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct date text with its strict ISO reading, its month/day/year reading and frequency."""
     e = tables.time_entries(spark, data_dir).groupBy(F.col("date").alias("date_text")).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -226,6 +230,7 @@ def _profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def input_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, blanks and distinct values per column of both source tables."""
     a = spark.read.parquet(tables.table_path(data_dir, "allocations"))
     e = spark.read.parquet(tables.table_path(data_dir, "time_entries"))
     return _profile(a, "allocations").unionByName(_profile(e, "time_entries"))
@@ -264,6 +269,7 @@ def schema_conformance(df: DataFrame, table_name: str, required: list[tuple[str,
 
 
 def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both source tables carry the columns and types the star build needs."""
     out = None
     for table, required in REQUIRED_INPUT_COLUMNS.items():
         df = spark.read.parquet(tables.table_path(data_dir, table))
@@ -294,10 +300,12 @@ def planned_days(allocations: DataFrame) -> DataFrame:
 
 
 def planned_hours_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid allocation's estimate spread evenly over its weekdays."""
     return planned_days(tables.allocations(spark, data_dir))
 
 
 def planned_vs_logged_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned (weekday-spread) against logged hours per person and ISO week."""
     planned = planned_days(tables.allocations(spark, data_dir)).groupBy(
         "name", week_start("date").alias("week_start")
     ).agg(F.sum("planned_hours").alias("planned_hours"))

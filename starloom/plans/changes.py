@@ -20,10 +20,12 @@ def time_entry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every entry (snapshot, then changes) with validity intervals."""
     return version_history(tables.time_entries(spark, data_dir), tables.entry_updates(spark, data_dir))
 
 
 def late_delivered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes delivered after a newer change of the same entry, which must not overwrite it."""
     return late_changes(tables.entry_updates(spark, data_dir)).select(
         "change_id", "entry_id", "changed_at", "op", "newer_changes"
     )
@@ -40,4 +42,5 @@ def hours_as_of(entries: DataFrame, changes: DataFrame, instant: dt.datetime) ->
 
 
 def project_hours_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and hours per client project as the trackers knew them at the start of 2024-07-01 UTC."""
     return hours_as_of(tables.time_entries(spark, data_dir), tables.entry_updates(spark, data_dir), AS_OF_INSTANT)

@@ -19,6 +19,7 @@ def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: byte-order mark, header names, standard header, line ends and record health."""
     return header_audit(tables.export_files(spark, data_dir))
 
 

@@ -53,6 +53,7 @@ def _is_yes(c: str = "billable") -> Column:
 
 
 def hours_by_client_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged and billable hours and entries per client and calendar month."""
     e = dated_entries(spark, data_dir, "client", "hours", "billable")
     return e.groupBy("client", F.trunc("day", "month").alias("month")).agg(
         hours_sum("hours").alias("hours"),
@@ -62,6 +63,7 @@ def hours_by_client_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hours_by_person_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours, entries and active days per person and ISO week."""
     e = dated_entries(spark, data_dir, "name", "hours")
     return e.groupBy("name", week_start("day").alias("week_start")).agg(
         hours_sum("hours").alias("hours"),
@@ -71,6 +73,7 @@ def hours_by_person_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billable_share_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable, non-billable and unclassified hours per client project, with the billable share."""
     e = entries_once(spark, data_dir, "client", "project", "hours", "billable").where(
         F.col("client").isNotNull() & F.col("project").isNotNull()
     )
@@ -85,6 +88,7 @@ def billable_share_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekend_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person, entries, hours and days logged on Saturdays and Sundays."""
     e = dated_entries(spark, data_dir, "name", "hours").where(F.weekday("day") >= 5)
     return e.groupBy("name").agg(
         F.count(F.lit(1)).alias("weekend_entries"),
@@ -94,6 +98,7 @@ def weekend_work(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_hours_over_limit(spark: SparkSession, data_dir: str, limit: float = 12.0) -> DataFrame:
+    """Person-days whose logged hours exceed the limit (12 by default), a plausibility check."""
     e = dated_entries(spark, data_dir, "name", "hours")
     per_day = e.groupBy("name", F.col("day").alias("date")).agg(
         hours_sum("hours").alias("hours"), F.count(F.lit(1)).alias("entries")
@@ -102,6 +107,7 @@ def daily_hours_over_limit(spark: SparkSession, data_dir: str, limit: float = 12
 
 
 def person_utilization_week(spark: SparkSession, data_dir: str, week_hours: float = 40.0) -> DataFrame:
+    """Weekly billable hours per person against a 40-hour week."""
     e = dated_entries(spark, data_dir, "name", "hours", "billable")
     agg = e.groupBy("name", week_start("day").alias("week_start")).agg(
         hours_sum("hours").alias("total_hours"),
@@ -111,6 +117,7 @@ def person_utilization_week(spark: SparkSession, data_dir: str, week_hours: floa
 
 
 def project_burn_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and cumulative hours per client project against its summed estimate."""
     e = dated_entries(spark, data_dir, "client", "project", "hours").where(
         F.col("client").isNotNull() & F.col("project").isNotNull()
     )
@@ -132,6 +139,7 @@ def project_burn_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tasks_by_hours(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """The three tasks with most hours in each client project (ties share a rank)."""
     e = entries_once(spark, data_dir, "client", "project", "task", "hours").where(
         F.col("client").isNotNull() & F.col("project").isNotNull()
         & F.col("task").isNotNull() & F.col("hours").isNotNull()
@@ -143,6 +151,7 @@ def top_tasks_by_hours(spark: SparkSession, data_dir: str, top: int = 3) -> Data
 
 
 def project_shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project names used by more than one client, which the project dimension merges."""
     pairs = tables.allocations(spark, data_dir).select("project", "client").where(
         F.col("client").isNotNull() & F.col("project").isNotNull()
     ).distinct()
@@ -153,6 +162,7 @@ def project_shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_client_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who logged time for more than one client, with the clients and their hours."""
     e = entries_once(spark, data_dir, "name", "client", "hours").where(F.col("client").isNotNull())
     # Per (name, client) first: the client list per person is then short.
     per_client = e.groupBy("name", "client").agg(F.sum("hours").alias("hours"))
@@ -165,6 +175,7 @@ def cross_client_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_and_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person: first and last day with logged time, active days, entries and hours."""
     e = dated_entries(spark, data_dir, "name", "hours")
     return e.groupBy("name").agg(
         F.min("day").alias("first_date"),
@@ -176,6 +187,7 @@ def first_and_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_people_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct people, entries and hours per day worked: how busy each day was."""
     e = dated_entries(spark, data_dir, "name", "hours")
     return e.groupBy(F.col("day").alias("date")).agg(
         F.count_distinct("name").alias("people"),
@@ -185,6 +197,7 @@ def active_people_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billable_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable hours per client and quarter, with client subtotals and a grand total."""
     e = dated_entries(spark, data_dir, "client", "hours", "billable").where(
         _is_yes() & F.col("client").isNotNull()
     ).select("client", F.year("day").alias("year"), F.quarter("day").alias("quarter"), "hours")
@@ -202,6 +215,7 @@ def billable_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_logged_entries(spark: SparkSession, data_dir: str, max_lag_days: int = 7) -> DataFrame:
+    """Entries recorded more than seven days after the day worked."""
     e = dated_entries(spark, data_dir, "logged_at")
     lag = F.datediff(utc_date("logged_at"), F.col("day")).cast("int")
     out = e.select("entry_id", F.col("day").alias("date"), "logged_at", lag.alias("lag_days"))
@@ -209,11 +223,13 @@ def late_logged_entries(spark: SparkSession, data_dir: str, max_lag_days: int =
 
 
 def calendar_for_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension covering exactly the span of valid entry dates."""
     days = tables.time_entries(spark, data_dir).select(iso_date("date").alias("date"))
     return calendar_for_dates(days, "date")
 
 
 def unmatched_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocations without any entry: the rows that get null keys in the fact."""
     a = allocations_once(
         spark, data_dir, "client", "project", "name", "role", "task", "start_date", "end_date"
     )
@@ -224,6 +240,7 @@ def unmatched_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unallocated_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries with no allocation of equal client, project and person: rows the fact drops."""
     e = entries_once(spark, data_dir, "client", "project", "name", "task", "date", "hours")
     keys = tables.allocations(spark, data_dir).select(*JOIN_KEYS).where(
         F.col("client").isNotNull() & F.col("project").isNotNull() & F.col("name").isNotNull()
@@ -235,6 +252,7 @@ def unallocated_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocation_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join keys held by several allocations, with how many fact rows and hours the fact repeats for them."""
     keys = list(JOIN_KEYS)
     non_null = F.col("client").isNotNull() & F.col("project").isNotNull() & F.col("name").isNotNull()
     a = tables.allocations(spark, data_dir).where(non_null).groupBy(*keys).agg(
@@ -262,6 +280,7 @@ def allocation_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def planned_vs_logged_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned against logged hours per client, project and person, each side summed before joining."""
     keys = list(JOIN_KEYS)
     non_null = F.col("client").isNotNull() & F.col("project").isNotNull() & F.col("name").isNotNull()
     planned = allocations_once(spark, data_dir, *keys, "estimated_hours").where(non_null).groupBy(*keys).agg(

@@ -32,18 +32,22 @@ def allocation_entry_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client dimension: distinct allocation clients with their keys."""
     return build_dimension(tables.allocations(spark, data_dir), "client")
 
 
 def dim_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project dimension: distinct allocation projects with their keys (one member per name, whatever the client)."""
     return build_dimension(tables.allocations(spark, data_dir), "project")
 
 
 def dim_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role dimension: distinct allocation roles with their keys."""
     return build_dimension(tables.allocations(spark, data_dir), "role")
 
 
 def dim_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person dimension: distinct allocation names with their keys."""
     return build_dimension(tables.allocations(spark, data_dir), "name")
 
 

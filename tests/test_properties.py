@@ -45,3 +45,12 @@ def test_fact_ids_are_members_of_their_dimensions(spark, sf0001):
     for dim, col in [(star.dim_clients, "client_id"), (star.dim_persons, "person_id"), (star.dim_tasks, "task_id")]:
         missing = fact.select(col).where(f"{col} IS NOT NULL").join(dim(spark, sf0001), col, "left_anti")
         assert missing.count() == 0
+
+
+def test_every_job_is_runnable_by_name():
+    from starloom.plans.__main__ import jobs
+
+    names = set(jobs())
+    assert {"fact_work_tracking", "hours_by_client_month", "time_entry_upsert", "csv_export_ingest",
+            "work_tracking_star_load", "billable_classifier"} <= names
+    assert "build_star" not in names and "hours_as_of" not in names
