@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starloom.functions.dates import iso_date
 from starloom.operators.changes import apply_changes, snapshot_by_id
 from starloom.operators.dimensions import build_dimension, merge_dimension
-from starloom.operators.facts import FACT_CLUSTER_COLUMNS, FACT_COLUMNS, build_fact
+from starloom.operators.facts import FACT_CLUSTER_COLUMNS, build_fact
 from starloom.operators.quality import clean_allocations, with_entry_reason
 from starloom.operators.validation import TableSpec, schema_problems, table_health, validate_bundle
 from starloom.plans.star import build_star

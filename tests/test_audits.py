@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.plans import audits, sql
 from tests.compare import assert_same_rows

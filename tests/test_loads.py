@@ -2,7 +2,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.operators.facts import FACT_CLUSTER_COLUMNS
 from starloom.plans import loads, sql

@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
 from starloom.plans import loads, run
