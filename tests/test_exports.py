@@ -78,3 +78,43 @@ def test_csv_fact_build_typing(spark, sf001):
     fact = exports.csv_fact_build(spark, sf001)
     assert fact.columns[0] == "work_tracking_id" and fact.count() > 0
     assert fact.where(F.col("hours_logged").isNotNull()).count() > 0
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+# Made-up field texts: quotes, commas, line breaks inside fields, other scripts, missing-value tokens.
+FIELD = st.one_of(
+    st.lists(st.sampled_from(list('ab ,"\nxé😀\t') + ["\r\n"]), max_size=12).map("".join),
+    st.sampled_from(NA_TOKENS),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.lists(st.lists(FIELD, min_size=8, max_size=8), min_size=1, max_size=12),
+       crlf=st.booleans(), bom=st.booleans(), final_break=st.booleans())
+def test_parse_round_trips_any_fields(spark, rows, crlf, bom, final_break):
+    header = STANDARD_HEADERS["time_entries"]
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="\r\n" if crlf else "\n").writerows([header] + rows)
+    body = buf.getvalue()
+    if not final_break:
+        body = body[: -2 if crlf else -1]
+    body = ("﻿" if bom else "") + body
+    df = spark.createDataFrame([(7, "time_entries", body)], "file_id long, kind string, body string")
+    got = sorted(csv_exports.parse_exports(df).collect(), key=lambda r: r.record_no)
+    assert [r.record_no for r in got] == list(range(1, len(rows) + 1))
+    cols = ["client", "project", "name", "task", "date", "hours", "note", "billable"]
+    for r, src in zip(got, rows):
+        assert r.status == "ok"
+        assert [getattr(r, c) for c in cols] == [None if v in NA_TOKENS else v for v in src]
+
+
+def test_files_with_different_header_orders_bind_by_name(spark, tmp_path):
+    # Two made-up export files of one folder, columns in different orders.
+    (tmp_path / "a.csv").write_text("Client,Project,Name,Task,Date,Hours,Note,Billable\nAcme,P,Ann,T,2024-01-02,1.5,n1,Yes\n")
+    (tmp_path / "b.csv").write_text("Hours,Billable,Note,Date,Task,Name,Project,Client,Tags\r\n2.0,No,n2,2024-01-03,T,Bob,P,Acme,x\r\n")
+    files = csv_exports.read_export_files(spark, str(tmp_path / "*.csv"), "time_entries")
+    got = sorted((r.client, r.name, r.date, r.hours, r.note, r.billable)
+                 for r in csv_exports.parse_exports(files).collect())
+    assert got == [("Acme", "Ann", "2024-01-02", "1.5", "n1", "Yes"), ("Acme", "Bob", "2024-01-03", "2.0", "n2", "No")]
