@@ -54,3 +54,16 @@ def test_every_job_is_runnable_by_name():
     assert {"fact_work_tracking", "hours_by_client_month", "time_entry_upsert", "csv_export_ingest",
             "work_tracking_star_load", "billable_classifier"} <= names
     assert "build_star" not in names and "hours_as_of" not in names
+
+
+def test_fact_without_broadcast_matches(spark, sf0001):
+    with_broadcast = rows_of_spark(star.fact_work_tracking(spark, sf0001))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        fact = star.fact_work_tracking(spark, sf0001)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert rows_of_spark(fact) == with_broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
