@@ -63,25 +63,30 @@ def bounded_broadcast(df: DataFrame, max_bytes: int | None = None) -> tuple[Data
     return df, False
 
 
+# Local-mode fallback folders, one per application (used only when the
+# session names no shared folder).
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output.
 
-    Read from ``spark.checkpoint.dir``.  A local-mode session without it gets
-    a fresh temporary folder; on a cluster the setting is required, because a
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    A local-mode session without either gets one temporary folder for the
+    application; on a cluster the setting is required, because a
     machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="starloom-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="starloom-"))
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 
