@@ -81,16 +81,20 @@ def late_alerts_to_sink(stream: DataFrame, sink: str, checkpoint: str, max_lag_d
 
 
 def fact_to_sink(stream: DataFrame, allocations: DataFrame, sink: str, checkpoint: str,
-                 trigger_once: bool = True, delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                 trigger_once: bool = True, delay: str = DEFAULT_DEDUP_DELAY,
+                 writers_per_day: int = WRITERS_PER_DAY) -> StreamingQuery:
     """Fact rows of each new entry against a static allocation table, partitioned by date.
 
     A stream-static inner join; the allocation side is broadcast when its
-    measured size allows.
+    measured size allows.  Each day's rows of a batch are written by up to
+    ``writers_per_day`` tasks: more spreads a hot day, fewer makes fewer files.
     """
+    if writers_per_day < 1:
+        raise ValueError("writers_per_day must be at least 1")
     entries = distinct_entries(stream, delay)
     # Few writer tasks per day and batch keep the files per batch few, while a
     # day holding most of a batch is still spread over several tasks.
-    salt = F.pmod(F.xxhash64("work_tracking_id", "hours_logged", "task_note"), F.lit(WRITERS_PER_DAY))
+    salt = F.pmod(F.xxhash64("work_tracking_id", "hours_logged", "task_note"), F.lit(writers_per_day))
     fact = build_fact(allocations, entries, unmatched="drop").repartition("date", salt)
     w = fact.writeStream.format("parquet").outputMode("append").partitionBy("date") \
         .option("checkpointLocation", checkpoint).option("path", sink)
