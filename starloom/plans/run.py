@@ -2,6 +2,7 @@
 
     python -m starloom.plans.run --allocations <csv path> --time-entries <csv path> \
         --database <name> [--location <folder>] [--mode append|overwrite] [--date-format M/d/yyyy]
+    python -m starloom.plans.run --data <folder of Parquet tables> --database <name> ...
 
 Reads both exports (binding columns by header name, rejecting records with
 a wrong field count), builds the five dimensions, the calendar and the
@@ -62,18 +63,40 @@ def run(
     return load_star(built, database, mode, write=clean)
 
 
+def run_tables(
+    spark: SparkSession,
+    data_dir: str,
+    database: str,
+    location: str | None = None,
+    mode: str = "append",
+    date_format: str | None = None,
+) -> DataFrame:
+    """The same run over source tables already stored as Parquet in ``data_dir``."""
+    from starloom.sources import tables
+
+    warehouse.ensure_namespace(spark, database, location)
+    built = build_star(tables.allocations(spark, data_dir), tables.time_entries(spark, data_dir), spark, date_format)
+    return load_star(built, database, mode)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Build and load the work-tracking star from CSV exports.")
-    parser.add_argument("--allocations", required=True)
-    parser.add_argument("--time-entries", required=True)
+    parser.add_argument("--allocations", help="allocation CSV export(s): a file, folder or glob")
+    parser.add_argument("--time-entries", help="time-entry CSV export(s): a file, folder or glob")
+    parser.add_argument("--data", help="instead of CSV: folder holding allocations.parquet and time_entries.parquet")
     parser.add_argument("--database", required=True)
     parser.add_argument("--location")
     parser.add_argument("--mode", choices=["append", "overwrite"], default="append")
     parser.add_argument("--date-format", help="format of the date texts, e.g. M/d/yyyy (default: YYYY-MM-DD)")
     args = parser.parse_args(argv)
+    if not args.data and not (args.allocations and args.time_entries):
+        parser.error("give --allocations and --time-entries, or --data")
     spark = SparkSession.builder.appName("starloom-run").getOrCreate()
-    report = run(spark, args.allocations, args.time_entries, args.database, args.location, args.mode,
-                 args.date_format)
+    if args.data:
+        report = run_tables(spark, args.data, args.database, args.location, args.mode, args.date_format)
+    else:
+        report = run(spark, args.allocations, args.time_entries, args.database, args.location, args.mode,
+                     args.date_format)
     for r in report.collect():
         print(f"{r.table_name}\t{r.rows_built}\t{r.bad_rows}\t{r.loaded}")
 

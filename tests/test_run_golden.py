@@ -126,3 +126,13 @@ def test_month_day_year_files_need_their_format(spark):
     assert all(r.loaded for r in report.values())
     dates = {r.date.isoformat() for r in warehouse.read_stored(spark, db, loads.STAR_SPECS["fact_work_tracking"]).collect()}
     assert dates == {"2023-07-03", "2023-07-04", "2023-07-29"}
+
+
+def test_run_over_parquet_tables(spark, sf0001):
+    db = new_database_name("tables")
+    report = {r.table_name: r for r in run.run_tables(
+        spark, sf0001, db, os.path.join(new_run_dir(spark, "tables"), "wh")).collect()}
+    assert set(report) == set(loads.STAR_SPECS)
+    # The shipped tables hold null keys, so the run validates and writes nothing.
+    assert not any(r.loaded for r in report.values())
+    assert report["dim_time"].rows_built == 4018
