@@ -5,7 +5,8 @@
 
 Jobs are the public functions of the plan modules that take
 ``(spark, data_dir)``; streaming and load jobs write their own tables under
-``spark.checkpoint.dir`` and their returned result is written to ``--out``.
+``spark.checkpoint.dir`` and their returned result is written to ``--out``,
+which must not exist yet.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"starloom-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.data)
-    writer = result.write.mode("overwrite").format(args.format)
+    writer = result.write.mode("errorifexists").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.save(args.out)

@@ -269,14 +269,16 @@ def dimension_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
 def quarantine_entries(entries: DataFrame, allocations: DataFrame, staging_path: str, quarantine_path: str) -> None:
     """Write clean entries to staging and rejected ones, with reason, to quarantine.
 
+    Both paths must not exist yet; nothing already there is replaced.
+
     Entries are checked once per entry id; the judged rows are kept (memory,
     spilling to disk) for the two writes, so the rules are evaluated once.  A
     lost executor's blocks are recomputed from the short lineage.
     """
     judged = with_entry_reason(entries.distinct(), allocations).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        judged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(staging_path)
-        judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        judged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(staging_path)
+        judged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     finally:
         judged.unpersist()
 

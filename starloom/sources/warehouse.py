@@ -63,13 +63,13 @@ def write_table(df: DataFrame, spec: TableSpec, database: str, mode: str = "appe
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return a DataFrame reading it back.
+    """Write ``df`` to a new ``path`` and return a DataFrame reading it back.
 
     Cuts the lineage: later checks and loads read the staged files instead
     of recomputing the plan, and survive the loss of the executors that
-    computed it.
+    computed it.  ``path`` must not exist yet.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -160,14 +160,17 @@ STATE_COLUMNS = ["entry_id", *ENTRY_VALUE_COLUMNS, "logged_at", "last_changed_at
 
 
 def seed_entry_table(entries: DataFrame, table: str) -> None:
-    """Write the starting snapshot (one row per entry) as the current-entry table."""
+    """Write the starting snapshot (one row per entry) as a new current-entry table.
+
+    ``table`` must not exist yet.
+    """
     base = entries.distinct().select(
         "entry_id", *ENTRY_VALUE_COLUMNS, "logged_at",
         F.lit(None).cast("timestamp").alias("last_changed_at"),
         F.lit(None).cast("long").alias("last_change_id"),
         F.lit(False).alias("is_deleted"),
     ).withColumn("bucket", _bucket())
-    base.write.mode("overwrite").partitionBy("bucket").parquet(table)
+    base.write.mode("errorifexists").partitionBy("bucket").parquet(table)
 
 
 def merge_changes(changes: DataFrame, table: str) -> None:
