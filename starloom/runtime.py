@@ -98,3 +98,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def new_database_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage at a table every executor can reach, so later steps
+    neither recompute ``df`` nor depend on the executors that made it.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
