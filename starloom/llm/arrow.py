@@ -39,10 +39,12 @@ def with_results(
     schema = T.StructType([*inner.schema.fields, *[T.StructField(f"r{i}", T._parse_datatype_string(t))
                                                    for i, t in enumerate(fields.values())]])
 
+    kinds = [f.dataType for f in schema.fields[len(inner.columns):]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
-        types = [to_arrow_type(f.dataType) for f in schema.fields[len(inner.columns):]]
+        types = [to_arrow_type(k) for k in kinds]
         for b in batches:
             out = fn(as_bytes(b.column(at)))
             columns = list(b.columns)
@@ -54,6 +56,17 @@ def with_results(
     return inner.mapInArrow(run, schema).toDF(*docs.columns, *fields)
 
 
+_MADE: dict[str, object] = {}
+
+
+def once_per_worker(key: str, make: Callable[[], object]):
+    """What ``make`` returns, kept while a Python worker goes on with the same job."""
+    if key not in _MADE:
+        _MADE.clear()
+        _MADE[key] = make()
+    return _MADE[key]
+
+
 def column(df: DataFrame, name: str):
     """A column by name, dots and all."""
     return df[f"`{name}`"] if "." in name else F.col(name)
