@@ -18,6 +18,13 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds what a task holds beside them."""
+    for b in batches:
+        for i in range(0, b.num_rows, rows):
+            yield b.slice(i, rows)
+
+
 def with_results(
     docs: DataFrame,
     text_col: str,
@@ -45,7 +52,7 @@ def with_results(
         from pyspark.sql.pandas.types import to_arrow_type
 
         types = [to_arrow_type(k) for k in kinds]
-        for b in batches:
+        for b in small(batches):
             out = fn(as_bytes(b.column(at)))
             columns = list(b.columns)
             if new_text:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import codecs
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starloom.llm.arrow import once_per_worker, with_results
+from starloom.llm.arrow import once_per_worker, small, with_results
 
 #: Undecided symbols at which the transducer looks for tokens to emit.
 FLUSH = 1024
 #: Chunks of text and words whose tokens a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -27,11 +29,35 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(kept)))}
 
 
+class Recent(dict):
+    """What ``make`` returns for each key, remembered for the keys in use.
+
+    Once full, the present memory becomes the old one, from which keys that
+    turn up again are taken back: frequent keys stay, and memory is bounded.
+    """
+
+    def __init__(self, make: Callable, longest: int = 64):
+        self.make, self.longest, self.old = make, longest, {}
+
+    def __missing__(self, key):
+        found = self.old.get(key)
+        if found is None:
+            found = self.make(key)
+        if len(key) <= self.longest:
+            if len(self) >= REMEMBERED:
+                self.old = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
 class MergeList:
     """What a list of merges decides about neighbouring tokens.
 
     ``suffix`` marks the last symbol of a word in vocabularies that have such a
     mark.  A token is the text of its symbols; its rank is its merge's place.
+    ``whole`` has the tokens whose own text is encoded as that one token, and
+    ``fits`` tells whether two tokens, side by side, stay as they are.
     """
 
     def __init__(self, merges: Iterable[tuple[str, str]], suffix: str = ""):
@@ -42,8 +68,11 @@ class MergeList:
             self.rank.setdefault((a, b), i)
             self.parts.setdefault(a + b, (a, b))
         self.longest = max((self._size(t) for t in self.parts), default=1)
-        self._fits: dict[tuple[str, str], bool] = {}
-        self._whole: dict[str, bool] = {}
+        self.fits = Recent(lambda pair: self._meeting(*pair) is None)
+        self.whole: set[str] = set()
+        for token, parts in self.parts.items():  # in order of rank: parts come before what they make
+            if all(p in self.whole or p not in self.parts for p in parts) and self._meeting(*parts) == parts:
+                self.whole.add(token)
 
     def _size(self, token: str) -> int:
         return len(token) - len(self.suffix) * bool(self.suffix and token.endswith(self.suffix))
@@ -90,23 +119,6 @@ class MergeList:
             else:
                 b = outer.pop()
 
-    def whole(self, token: str) -> bool:
-        """Whether the token's own text is encoded as this one token."""
-        if token not in self._whole:
-            parts = self.parts.get(token)
-            self._whole[token] = parts is None or (
-                self.whole(parts[0]) and self.whole(parts[1]) and self._meeting(*parts) == parts)
-        return self._whole[token]
-
-    def fits(self, left: str, right: str) -> bool:
-        """Whether the two tokens, side by side, stay as they are."""
-        key = left, right
-        if key not in self._fits:
-            if len(self._fits) >= 4 * REMEMBERED:
-                self._fits.clear()
-            self._fits[key] = self._meeting(left, right) is None
-        return self._fits[key]
-
 
 class Transducer:
     """Encodes one word, symbol by symbol, in memory that doesn't grow with it.
@@ -122,17 +134,17 @@ class Transducer:
         self.merges = merges
         self.text, self.last = "", [""]
 
-    def _step(self, end: str = "") -> None:
-        i, m, text = len(self.last), self.merges, self.text
-        for size in range(min(i, m.longest), 0, -1):
-            token = text[i - size:i] + end
-            if size > 1 and token not in m.parts or not m.whole(token):
-                continue
-            before = self.last[i - size]
-            if not before or m.fits(before, token):
-                self.last.append(token)
-                return
-        raise ValueError("merges don't cover the text")
+    def _advance(self, stop: int, end: str = "") -> None:
+        """Last tokens of all positions up to ``stop``; ``end`` marks the word's last symbol."""
+        last, text, whole, fits, longest = self.last, self.text, self.merges.whole, self.merges.fits, self.merges.longest
+        for i in range(len(last), stop + 1):
+            for start in range(i - longest if i > longest else 0, i):
+                token = text[start:i] + end if end else text[start:i]
+                if (token in whole or start == i - 1) and (not last[start] or fits[last[start], token]):
+                    last.append(token)
+                    break
+            else:
+                raise ValueError("merges don't cover the text")
 
     def _path(self, at: int) -> list[int]:
         out = [at]
@@ -146,12 +158,11 @@ class Transducer:
             part, text = text[:FLUSH], text[FLUSH:]
             self.text += part
             stop = len(self.text) - (final and not text)
-            while len(self.last) <= stop:
-                self._step()
+            self._advance(stop)
             if not (final and not text):
                 yield from self._settle()
         if final and self.text and len(self.last) <= len(self.text):
-            self._step(self.merges.suffix)
+            self._advance(len(self.text), self.merges.suffix)
             yield from [self.last[i] for i in self._path(len(self.text))[1:]]
 
     def _settle(self) -> Iterator[str]:
@@ -167,8 +178,23 @@ class Transducer:
             self.text, self.last = self.text[keep:], ["", *self.last[keep + 1:]]
 
 
-class Encoder(dict):
-    """Ids of each chunk of text between white space, as the vocabulary file's own rules cut and merge it."""
+def _ascii_rule(spec: dict) -> re.Pattern | None:
+    """What the file's rules do to printable ASCII, as one pattern for lower-cased text; None for rules of another kind."""
+    kinds = [n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])]
+    cuts = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if kinds != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
+        return None
+    split, level = cuts
+    if not split["invert"] or split["behavior"] != "Removed" or level["use_regex"] or level["add_prefix_space"]:
+        return None
+    return re.compile(split["pattern"]["Regex"].replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9"), re.ASCII)
+
+
+class Encoder:
+    """Token ids of text, as a vocabulary file's own rules cut and merge it.
+
+    ``chunks`` maps a piece of text between white space, as UTF-8, to its ids.
+    """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -180,20 +206,17 @@ class Encoder(dict):
         library = Tokenizer.from_str(definition)
         self.normalise = library.normalizer.normalize_str if library.normalizer else str
         self.cut = library.pre_tokenizer.pre_tokenize_str
-        self.words: dict[str, list[int]] = {}
-
-    def _word(self, word: str) -> list[int]:
-        ids = self.words.get(word)
-        if ids is None:
-            ids = [self.vocabulary[t] for t in Transducer(self.merges).feed(word, True)]
-            if len(word) <= 64:
-                if len(self.words) >= REMEMBERED:
-                    self.words.clear()
-                self.words[word] = ids
-        return ids
+        self.ascii = _ascii_rule(spec)
+        self.words = Recent(self._word)
+        self.chunks = Recent(lambda chunk: self.encode(chunk.decode("utf-8", "replace")))
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        return tuple([self.vocabulary[t] for t in Transducer(self.merges).feed(word, True)])
 
     def _plain(self, text: str) -> list[int]:
-        return [i for word, _ in self.cut(self.normalise(text)) for i in self._word(word)]
+        if self.ascii and text.isascii() and text.isprintable():
+            return [i for word in self.ascii.findall(text.lower()) for i in self.words[word]]
+        return [i for word, _ in self.cut(self.normalise(text)) for i in self.words[word]]
 
     def encode(self, text: str) -> list[int]:
         at = min(((text.find(s), -len(s), s) for s in self.special if s in text), default=None)
@@ -202,14 +225,6 @@ class Encoder(dict):
         start, _, mark = at
         return [*(self._plain(text[:start]) if start else []), self.special[mark], *self.encode(text[start + len(mark):])]
 
-    def __missing__(self, chunk: bytes) -> list[int]:
-        ids = self.encode(chunk.decode("utf-8", "replace"))
-        if len(chunk) <= 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[chunk] = ids
-        return ids
-
 
 def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``ids``, the token ids of the whole text.
@@ -223,7 +238,7 @@ def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFram
 
     def run(texts: list[bytes]) -> list[list]:
         encoder = once_per_worker(job, lambda: Encoder(shared.value))
-        return [[np.fromiter((i for chunk in t.split() for i in encoder[chunk]), np.int32) for t in texts]]
+        return [[np.fromiter(chain.from_iterable(map(encoder.chunks.__getitem__, t.split())), np.int32) for t in texts]]
 
     return with_results(docs, text_col, {"ids": "array<int>"}, run)
 
@@ -272,7 +287,7 @@ def decode(rows: DataFrame, definition: str, ids_col: str = "ids") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = once_per_worker(job, lambda: Decoder(shared.value))
-        for b in batches:
+        for b in small(batches):
             texts = [decoder.decode(x.values.to_pylist() if x.is_valid else []) for x in b.column(at)]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=schema.names)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.arrow import WHITE_SPACE, as_bytes, column
+from starloom.llm.arrow import WHITE_SPACE, as_bytes, column, small
 
 
 def _keys(text: bytes, min_chars: int) -> list[bytes | None]:
@@ -37,7 +37,7 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     schema = T.StructType([slim.schema["id"], T.StructField("hi", T.LongType()), T.StructField("lo", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small(batches):
             found = [set(_keys(t, min_chars)) - {None} for t in as_bytes(b.column(1))]
             halves = np.frombuffer(b"".join(k for keys in found for k in keys), "<i8").reshape(-1, 2)
             rows = np.repeat(np.arange(len(found)), [len(keys) for keys in found])
@@ -78,7 +78,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                            T.StructField("n_dropped", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small(batches):
             texts, before, dropped = [], [], []
             lists = b.column(len(names))
             flat = lists.flatten()

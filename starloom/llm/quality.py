@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +51,27 @@ def page_view(text: bytes, facts: list[str]) -> dict[bytes, float]:
     return out | {f"fact {i} {v}".encode(): 0.3 for i, v in enumerate(facts)}
 
 
-def _fit_view(views: list[dict[bytes, float]], labels: np.ndarray) -> tuple[dict[bytes, float], float]:
-    names: dict[bytes, int] = {}
-    features = np.array([names.setdefault(k, len(names)) for v in views for k in v], np.int64)
-    values = np.array([x for v in views for x in v.values()], float)
-    rows = np.repeat(np.arange(len(views)), [len(v) for v in views])
-    w = fit_logistic(rows, features, values, labels, len(names), steps=100, l1=1e-5)
-    return {k: float(w[i]) for k, i in names.items() if w[i]}, float(w[-1])
+class _View:
+    """One view of all pages, as numbered features and their values."""
+
+    def __init__(self, pages: Iterable[dict[bytes, float]]):
+        self.names: dict[bytes, int] = {}
+        self.features, self.values = [], []
+        for page in pages:
+            self.features.append(np.fromiter((self.names.setdefault(k, len(self.names)) for k in page), np.int32))
+            self.values.append(np.fromiter(page.values(), np.float32))
+
+    def fit(self, labels: dict[int, int]) -> None:
+        rows = np.repeat(np.arange(len(labels)), [len(self.values[i]) for i in labels])
+        features, values = (np.concatenate([x[i] for i in labels] or [np.empty(0, np.int32)]) for x in (self.features, self.values))
+        self.weights = fit_logistic(rows, features, values, np.array(list(labels.values())), len(self.names),
+                                    steps=100, l1=1e-5)
+
+    def logits(self, pages: np.ndarray) -> np.ndarray:
+        return np.array([self.values[i] @ self.weights[self.features[i]] for i in pages]) + self.weights[-1]
+
+    def model(self) -> tuple[dict[bytes, float], float]:
+        return {k: float(self.weights[i]) for k, i in self.names.items() if self.weights[i]}, float(self.weights[-1])
 
 
 def _logit(view: dict[bytes, float], weights: dict[bytes, float], start: float) -> float:
@@ -73,24 +87,23 @@ def co_train(texts: list[bytes], facts: list[list[str]], labels: np.ndarray, rou
     A quarter of the labelled pages stays out of this; on it the two scores are
     calibrated and weighed against each other.
     """
-    views = [list(map(content_view, texts)), list(map(page_view, texts, facts))]
+    views = [_View(map(content_view, texts)), _View(map(page_view, texts, facts))]
     known = np.flatnonzero(labels >= 0)
     aside, taught = known[::4], np.setdiff1d(known, known[::4])
     free = np.flatnonzero(labels < 0)
     own = [{int(i): int(labels[i]) for i in taught} for _ in views]
-    models = [({}, 0.0), ({}, 0.0)]
     for r in range(rounds + 1):
-        models = [_fit_view([v[i] for i in own[k]], np.array(list(own[k].values()))) for k, v in enumerate(views)]
+        for view, labelled in zip(views, own):
+            view.fit(labelled)
         if r == rounds:
             break
-        said = [sigmoid(np.array([_logit(v[i], *models[k]) for i in free])) if len(free) else np.empty(0)
-                for k, v in enumerate(views)]
+        said = [sigmoid(view.logits(free)) for view in views]
         for k in (0, 1):
             sure = np.maximum(said[k], 1 - said[k]) >= CONFIDENT
             own[1 - k] |= {int(i): int(p > 0.5) for i, p in zip(free[sure], said[k][sure])}
-    z = np.array([[_logit(views[k][i], *models[k]) for k in (0, 1)] for i in aside]).reshape(-1, 2)
+    z = np.column_stack([view.logits(aside) for view in views])
     w = fit_logistic(np.repeat(np.arange(len(z)), 2), np.tile([0, 1], len(z)), z.ravel(), labels[aside], 2, l2=1e-3)
-    return {"content": models[0], "page": models[1], "mix": [float(x) for x in w]}
+    return {"content": views[0].model(), "page": views[1].model(), "mix": [float(x) for x in w]}
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -123,7 +136,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     import pickle
 
     # One row, no larger than the sample's vocabulary.
-    return pickle.loads(bytes(sample.repartition(1).mapInArrow(run, "model binary").first().model))
+    made = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(bytes(made.model)) if made else {"content": ({}, 0.0), "page": ({}, 0.0), "mix": [0.0, 0.0, 0.0]}
 
 
 def score(docs: DataFrame, model: dict, text_col: str = "text",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.arrow import as_bytes, column
+from starloom.llm.arrow import as_bytes, column, small
 from starloom.llm.links import Forest
 from starloom.operators.graph import component_roots
 from starloom.runtime import staged
@@ -49,7 +49,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     schema = T.StructType([slim.schema["id"], T.StructField("code", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small(batches):
             codes = np.array([fingerprint(t, shingle) for t in as_bytes(b.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(codes.view(np.int64))], names=schema.names)
 

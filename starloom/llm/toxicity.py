@@ -102,7 +102,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     # The model is as large as the sample's vocabulary at most, whatever the size of the corpus.
     model = {r.word and bytes(r.word): r.weight for r in
              sample.repartition(1).mapInArrow(run, "word binary, weight double").collect()}
-    return model, model.pop(None)
+    return model, model.pop(None, -35.0)  # nothing labelled: nothing is toxic
 
 
 def score(docs: DataFrame, weights: dict[bytes, float], start: float, text_col: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ def word_bpe():
 
 
 def ids_of(encoder, text):
-    return [i for chunk in text.encode().split() for i in encoder[chunk]]
+    return [i for chunk in text.encode().split() for i in encoder.chunks[chunk]]
 
 
 def test_random_merge_lists_match_the_library():
