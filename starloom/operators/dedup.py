@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 def one_per_id(df: DataFrame, id_col: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``id_col`` with ``columns`` (all columns by default).
 
-    Relies on copies being identical; use ``latest_per_key`` where rows with
-    one id may differ.
+    Relies on copies being identical; rows with one id that differ all stay.
     """
     cols = [id_col] + [c for c in (columns if columns is not None else df.columns) if c != id_col]
     return df.select(*cols).distinct()

@@ -321,16 +321,22 @@ def planned_vs_logged_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_allocation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person and day: allocations active, planned and logged hours, and flags.
 
-    Planned days are the Monday-to-Friday days of valid allocations with an
-    estimate (see ``planned_days``); logged days come from entries (one per
-    entry) with a valid date.  Both sides are aggregated per (name, date)
-    before a full outer join.  ``idle``: planned but nothing logged;
+    An allocation is active from its start to its end date, weekends included,
+    whether or not it has an estimate; its planned hours lie on weekdays (see
+    ``planned_days``).  Logged days come from entries (one per entry) with a
+    valid date.  Both sides are aggregated per (name, date) before a full outer
+    join.  ``idle``: hours planned for the day but nothing logged;
     ``double_booked``: two or more allocations active; ``unplanned``: time
     logged on a day without any allocation.
     """
-    planned = planned_days(tables.allocations(spark, data_dir)).groupBy("name", "date").agg(
-        F.count(F.lit(1)).alias("allocations"), F.sum("planned_hours").alias("planned_hours")
-    )
+    allocations = tables.allocations(spark, data_dir)
+    spans = one_per_id(allocations, "allocation_id", ["name", "start_date", "end_date"]).select(
+        "name", iso_date("start_date").alias("start"), iso_date("end_date").alias("end")).where("start <= end")
+    active = spans.select("name", F.explode(F.sequence("start", "end")).alias("date"), F.lit(1).alias("active"),
+                          F.lit(None).cast("double").alias("planned_hours"))
+    planned = active.unionByName(planned_days(allocations).select("name", "date", F.lit(0).alias("active"), "planned_hours"))
+    planned = planned.groupBy("name", "date").agg(
+        F.sum("active").alias("allocations"), F.sum("planned_hours").alias("planned_hours"))
     logged = dated_entries(spark, data_dir, "name", "hours").groupBy("name", F.col("day").alias("date")).agg(
         hours_sum("hours").alias("logged_hours"), F.count(F.lit(1)).alias("entries")
     )
@@ -342,7 +348,7 @@ def person_allocation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("planned_hours"), F.lit(0.0)).alias("planned_hours"),
         F.coalesce(F.col("logged_hours"), F.lit(0.0)).alias("logged_hours"),
         entries.alias("entries"),
-        ((allocs > 0) & (entries == 0)).alias("idle"),
+        (F.col("planned_hours").isNotNull() & (entries == 0)).alias("idle"),
         (allocs >= 2).alias("double_booked"),
         ((allocs == 0) & (entries > 0)).alias("unplanned"),
     )

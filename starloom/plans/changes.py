@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.changes import apply_changes, late_changes, version_history
+from starloom.runtime import staged
 from starloom.sources import tables
 
 # The instant the as-of report reconstructs: start of 2024-07-01 in UTC.
@@ -15,8 +16,9 @@ AS_OF_INSTANT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def time_entry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot merged with the change feed: latest change wins, deletes remove."""
-    return apply_changes(tables.time_entries(spark, data_dir), tables.entry_updates(spark, data_dir))
+    """Write the snapshot merged with the change feed as the current entry table: latest change wins, deletes remove."""
+    return staged(apply_changes(tables.time_entries(spark, data_dir), tables.entry_updates(spark, data_dir)),
+                  "current_entries")
 
 
 def entry_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from starloom.operators.facts import build_fact
 from starloom.runtime import new_run_dir
 from starloom.sources import tables
@@ -28,8 +29,10 @@ def csv_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The files are parsed once into a staged table in the shared folder; the
     fact's branches then read the staged records instead of parsing again.
+    Records with a wrong field count go to the quarantine table beside it.
     """
-    staged = os.path.join(new_run_dir(spark, "csv_records"), "records")
-    records = stage(parse_exports(tables.export_files(spark, data_dir)), staged)
+    root = new_run_dir(spark, "csv_records")
+    records = stage(parse_exports(tables.export_files(spark, data_dir)), os.path.join(root, "records"))
+    records.where(F.col("status") != "ok").write.parquet(os.path.join(root, "quarantine"))
     alloc, entries = typed_sources(records)
     return build_fact(alloc, entries)

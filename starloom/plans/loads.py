@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starloom.functions.dates import iso_date
 from starloom.operators.changes import apply_changes, snapshot_by_id
 from starloom.operators.dimensions import build_dimension, merge_dimension
-from starloom.operators.facts import FACT_CLUSTER_COLUMNS, build_fact
+from starloom.operators.facts import FACT_CLUSTER_COLUMNS, JOIN_KEYS, build_fact
 from starloom.operators.quality import clean_allocations, with_entry_reason
 from starloom.operators.validation import TableSpec, schema_problems, table_health, validate_bundle
 from starloom.plans.star import build_star
@@ -196,10 +196,17 @@ def refresh_fact(
     touched = old_dates.unionByName(new_dates).select(iso_date("date").alias("date")).where(
         F.col("date").isNotNull()
     ).distinct()
-    fact = build_fact(allocations, current.drop("logged_at", "last_changed_at"))
     # Distinct days are bounded by the calendar (under 3.7 million, 4 bytes each).
-    marks = F.broadcast(touched.withColumn("__touched", F.lit(True)))
-    fresh = fact.join(marks, "date", "left").where(F.col("__touched") | F.col("date").isNull()).drop("__touched")
+    marks = F.broadcast(touched.select(F.col("date").alias("__day")))
+    entries = current.drop("logged_at", "last_changed_at")
+    # Only entries of touched days, and those without a valid day, meet the allocations;
+    # all others matter only through the keys that leave an allocation unmatched.
+    dated = entries.withColumn("__at", iso_date("date"))
+    wanted = dated.where(F.col("__at").isNull()).unionByName(
+        dated.join(marks, F.col("__at") == F.col("__day"), "left_semi")).drop("__at")
+    keys = entries.select(*JOIN_KEYS).dropna().distinct()
+    fresh = build_fact(allocations, wanted, unmatched="drop").unionByName(
+        build_fact(allocations.join(keys, list(JOIN_KEYS), "left_anti"), entries.limit(0)))
     # The fresh rows feed the write and the list of emptied days: keep them once.
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:

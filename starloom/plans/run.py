@@ -23,7 +23,7 @@ from starloom.plans.star import build_star
 from starloom.runtime import new_run_dir
 from starloom.sources import warehouse
 from starloom.sources.warehouse import stage
-from starloom.sources.csv_exports import parse_exports, read_export_files, typed_sources
+from starloom.sources.csv_exports import COMMON_NA_TOKENS, parse_exports, read_export_files, typed_sources
 
 
 def read_sources(spark: SparkSession, allocations_path: str, entries_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -36,7 +36,7 @@ def read_sources(spark: SparkSession, allocations_path: str, entries_path: str)
         read_export_files(spark, entries_path, "time_entries")
     )
     staged = os.path.join(new_run_dir(spark, "csv_records"), "records")
-    records = stage(parse_exports(files), staged)
+    records = stage(parse_exports(files, COMMON_NA_TOKENS), staged)
     alloc, entries = typed_sources(records)
     rejected = records.where(F.col("status") != "ok").select("file_id", "kind", "record_no", "status")
     return alloc, entries, rejected
@@ -97,8 +97,11 @@ def main(argv: list[str] | None = None) -> None:
     else:
         report = run(spark, args.allocations, args.time_entries, args.database, args.location, args.mode,
                      args.date_format)
-    for r in report.collect():
+    rows = report.collect()
+    for r in rows:
         print(f"{r.table_name}\t{r.rows_built}\t{r.bad_rows}\t{r.loaded}")
+    if not all(r.loaded for r in rows):
+        raise SystemExit("nothing was loaded: a check failed")
 
 
 if __name__ == "__main__":

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -40,7 +42,13 @@ VALUE_COLUMNS = [
 # Field texts that mean "no value" in the exports.
 NA_TOKENS = ["", "NA", "n/a", "null", "None", "#N/A", "NaN"]
 
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# The texts that spreadsheet and data-frame tools read as missing by default.
+COMMON_NA_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _records(body: str | None) -> list[list[str]] | None:
@@ -48,9 +56,17 @@ def _records(body: str | None) -> list[list[str]] | None:
         return None
     if body.startswith(BOM):
         body = body[1:]
+    # Only LF and CR LF end a record.  The csv module also ends one at a lone CR,
+    # which therefore goes through it as a character that the file doesn't hold.
+    alone = None
+    if re.search("\r(?!\n)", body):
+        alone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body)
+        body = re.sub("\r(?!\n)", alone, body)
     rows = [r if r else [""] for r in csv.reader(io.StringIO(body, newline=""))]
+    if alone:
+        rows = [[f.replace(alone, "\r") for f in r] for r in rows]
     # A line break after the last record is not a record of its own.
-    if rows and rows[-1] == [""] and (body.endswith("\n") or body.endswith("\r")):
+    if rows and rows[-1] == [""] and body.endswith("\n"):
         rows.pop()
     return rows
 
@@ -66,12 +82,12 @@ def split_records(body: Column | str) -> Column:
     return udf(F.col(body) if isinstance(body, str) else body)
 
 
-def _null_tokens(c: Column) -> Column:
-    return F.when(~c.isin(NA_TOKENS), c)
+def _null_tokens(c: Column, na_values: Sequence[str]) -> Column:
+    return F.when(~c.isin(list(na_values)), c)
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """One row per data record of every file, values bound by header name.
+def parse_exports(files: DataFrame, na_values: Sequence[str] = NA_TOKENS) -> DataFrame:
+    """One row per data record of every file, values bound by header name; ``na_values`` read as null.
 
     Columns: file_id, kind, record_no (1 for the first data record),
     status ('ok' or 'bad_field_count'), then the text of each value column
@@ -91,7 +107,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
         kinds = [k for k, h in STANDARD_HEADERS.items() if header_name in h]
         at = F.array_position("header", F.lit(header_name))
         value = F.when(ok & (at > 0) & F.col("kind").isin(kinds), F.try_element_at("fields", at.cast("int")))
-        cols.append(_null_tokens(value).alias(out))
+        cols.append(_null_tokens(value, na_values).alias(out))
     return rec.select(
         "file_id", "kind", (F.col("pos") + 1).cast("int").alias("record_no"),
         F.when(ok, "ok").otherwise("bad_field_count").alias("status"),

@@ -51,15 +51,21 @@ def write_table(df: DataFrame, spec: TableSpec, database: str, mode: str = "appe
                 file_format: str = "parquet") -> None:
     """Write ``df`` into ``database.spec.name``, binding columns by name.
 
-    ``file_format`` must match the table's when it already exists.
+    ``file_format`` must match the table's when it already exists.  Overwriting
+    replaces an existing table's contents and never drops the table, so that a
+    stop at any point leaves one that the next run can overwrite again.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     out = laid_out(spec.conform(df), spec)
+    name = f"`{database}`.`{spec.name}`"
+    if mode == "overwrite" and df.sparkSession.catalog.tableExists(name):
+        out.select(*df.sparkSession.table(name).columns).write.mode("overwrite").insertInto(name)
+        return
     writer = out.write.mode(mode).format(file_format)
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
-    writer.saveAsTable(f"`{database}`.`{spec.name}`")
+    writer.saveAsTable(name)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """Streaming ingest of time entries and their change feed.
 
 Sources are landing folders that receive Parquet files over time, in
-arrival order.  Repeated exports are dropped with a watermark on the
-recording time (copies share it), so the deduplication state is evicted
-as the stream advances instead of growing with the whole history.
+arrival order.  Repeated exports are dropped by entry id, however late they
+come.  That keeps the ids seen as state: run these streams with the RocksDB
+state store, which holds it on disk.  Where a bound on lateness is known, a
+``delay`` lets old ids go, at the price of entries that come later still.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import iso_date, utc_date
@@ -19,10 +22,10 @@ from starloom.operators.changes import winning_changes
 from starloom.operators.facts import build_fact
 from starloom.sources.tables import ENTRY_UPDATES_SCHEMA, ENTRY_VALUE_COLUMNS, TIME_ENTRIES_SCHEMA
 
-DEFAULT_DEDUP_DELAY = "7 days"
 # Writer tasks a day's fact rows are spread over in each micro-batch.
 WRITERS_PER_DAY = 4
-STATE_BUCKETS = 64
+# Entries per bucket of the current-entry table, about, and fewest buckets.
+BUCKET_ENTRIES, MIN_BUCKETS = 500_000, 16
 
 
 def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -41,8 +44,10 @@ def change_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return read_landing(spark, folder, ENTRY_UPDATES_SCHEMA, files_per_batch)
 
 
-def distinct_entries(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Each entry once; state for an id is dropped once the watermark passes it."""
+def distinct_entries(stream: DataFrame, delay: str | None = None) -> DataFrame:
+    """Each entry once.  With ``delay``, entries recorded that long before the newest are dropped, and so are their ids."""
+    if delay is None:
+        return stream.dropDuplicates(["entry_id"])
     return stream.withWatermark("logged_at", delay).dropDuplicatesWithinWatermark(["entry_id"])
 
 
@@ -60,7 +65,7 @@ def _finish(query: StreamingQuery, trigger_once: bool) -> StreamingQuery:
 
 
 def dedup_to_sink(stream: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True,
-                  delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                  delay: str | None = None) -> StreamingQuery:
     """Append each new entry once to a Parquet sink."""
     w = distinct_entries(stream, delay).writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint).option("path", sink)
@@ -68,7 +73,7 @@ def dedup_to_sink(stream: DataFrame, sink: str, checkpoint: str, trigger_once: b
 
 
 def late_alerts_to_sink(stream: DataFrame, sink: str, checkpoint: str, max_lag_days: int = 7,
-                        trigger_once: bool = True, delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                        trigger_once: bool = True, delay: str | None = None) -> StreamingQuery:
     """Alert once per entry recorded more than ``max_lag_days`` after its day."""
     e = distinct_entries(stream, delay).withColumn("day", iso_date("date")).where(F.col("day").isNotNull())
     lag = F.datediff(utc_date("logged_at"), F.col("day")).cast("int")
@@ -81,7 +86,7 @@ def late_alerts_to_sink(stream: DataFrame, sink: str, checkpoint: str, max_lag_d
 
 
 def fact_to_sink(stream: DataFrame, allocations: DataFrame, sink: str, checkpoint: str,
-                 trigger_once: bool = True, delay: str = DEFAULT_DEDUP_DELAY,
+                 trigger_once: bool = True, delay: str | None = None,
                  writers_per_day: int = WRITERS_PER_DAY) -> StreamingQuery:
     """Fact rows of each new entry against a static allocation table, partitioned by date.
 
@@ -102,7 +107,7 @@ def fact_to_sink(stream: DataFrame, allocations: DataFrame, sink: str, checkpoin
 
 
 def hours_by_client_day_to_sink(stream: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True,
-                                delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                                delay: str | None = None) -> StreamingQuery:
     """Running entries and hours per (client, day), late rows included.
 
     The aggregate runs in update mode; each micro-batch writes the groups it
@@ -136,57 +141,95 @@ def daily_hours_watermark_to_sink(stream: DataFrame, sink: str, checkpoint: str,
                                   trigger_once: bool = True) -> StreamingQuery:
     """Final daily hours per client: a day is emitted once the watermark passes it.
 
-    Event time is the day worked.  Rows for a day older than the watermark
-    (the latest day seen minus ``lateness``) are dropped as too late;
-    each finalized (client, day) is appended once.
+    Event time is the day worked, or the day of recording where that is earlier:
+    a date typed years ahead must not end all days before it.  Rows older than
+    the watermark (the latest event time less ``lateness``) are dropped as too
+    late.  A finished (client, day) is appended once; only days ahead of their
+    recording can come in several rows, one per day of recording.
     """
     e = stream.withColumn("day", iso_date("date")).where(F.col("day").isNotNull())
-    e = e.withColumn("day_ts", F.col("day").cast("timestamp")).withWatermark("day_ts", lateness)
+    e = e.withColumn("day_ts", F.least("day", utc_date("logged_at")).cast("timestamp")).withWatermark("day_ts", lateness)
     e = e.dropDuplicatesWithinWatermark(["entry_id"])
-    agg = e.groupBy("client", F.window("day_ts", "1 day").alias("w")).agg(
+    agg = e.groupBy("client", "day_ts", F.col("day").alias("date")).agg(
         F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours")
     )
-    out = agg.select("client", F.to_date(F.col("w.start")).alias("date"), "entries", "hours")
+    out = agg.select("client", "date", "entries", "hours")
     w = out.writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint).option("path", sink)
     return _finish(_run(w, trigger_once), trigger_once)
 
 
-def _bucket(col: str = "entry_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("entry_id"), F.lit(buckets)).cast("int")
 
 
 STATE_COLUMNS = ["entry_id", *ENTRY_VALUE_COLUMNS, "logged_at", "last_changed_at", "last_change_id", "is_deleted"]
 
 
-def seed_entry_table(entries: DataFrame, table: str) -> None:
+def _publish(rows: DataFrame, table: str, buckets: int, version: int) -> None:
+    """Write new versions of the buckets in ``rows``, then make them the current ones.
+
+    The versions lie in a folder of their own, and one small appended file says
+    that they hold from now on.  A stop before that file leaves the table as it
+    was; nothing is ever overwritten or deleted.
+    """
+    spark = rows.sparkSession
+    folder = f"{version:09d}-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy("bucket").parquet(f"{table}/data/{folder}")
+    written = spark.read.parquet(f"{table}/data/{folder}").select(F.col("bucket").cast("int")).distinct()
+    # At most one row per bucket.
+    written.select("bucket", F.lit(version).alias("version"), F.lit(folder).alias("folder"),
+                   F.lit(buckets).alias("buckets")).coalesce(1).write.mode("append").parquet(f"{table}/published")
+
+
+def _versions(spark: SparkSession, table: str) -> tuple[int, dict[int, str]]:
+    """Number of buckets, and the folder that holds each bucket's current version."""
+    rows = spark.read.parquet(f"{table}/published").groupBy("bucket").agg(
+        F.max(F.struct("version", "folder", "buckets")).alias("v")).collect()
+    return max(r.v.buckets for r in rows) if rows else MIN_BUCKETS, {r.bucket: r.v.folder for r in rows}
+
+
+def _read_buckets(spark: SparkSession, table: str, folders: dict[int, str]) -> DataFrame:
+    schema = T.StructType([*[T.StructField(c, TIME_ENTRIES_SCHEMA[c].dataType) for c in ("entry_id", *ENTRY_VALUE_COLUMNS)],
+                           T.StructField("logged_at", T.TimestampType()), T.StructField("last_changed_at", T.TimestampType()),
+                           T.StructField("last_change_id", T.LongType()), T.StructField("is_deleted", T.BooleanType())])
+    paths = [f"{table}/data/{folder}/bucket={b}" for b, folder in folders.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def seed_entry_table(entries: DataFrame, table: str, buckets: int | None = None) -> None:
     """Write the starting snapshot (one row per entry) as a new current-entry table.
 
-    ``table`` must not exist yet.
+    ``table`` must not exist yet.  Its number of hash buckets follows the number
+    of entries unless given, so that a batch of changes rewrites little.
     """
+    if buckets is None:
+        buckets = max(MIN_BUCKETS, -(-entries.count() // BUCKET_ENTRIES))
     base = entries.distinct().select(
         "entry_id", *ENTRY_VALUE_COLUMNS, "logged_at",
         F.lit(None).cast("timestamp").alias("last_changed_at"),
         F.lit(None).cast("long").alias("last_change_id"),
         F.lit(False).alias("is_deleted"),
-    ).withColumn("bucket", _bucket())
-    base.write.mode("errorifexists").partitionBy("bucket").parquet(table)
+    ).withColumn("bucket", _bucket(buckets))
+    _publish(base, table, buckets, 0)
 
 
 def merge_changes(changes: DataFrame, table: str) -> None:
-    """Apply one batch of changes to the current-entry table in place.
+    """Apply one batch of changes to the current-entry table.
 
-    Only hash buckets holding a changed entry are read and rewritten.  A
-    change wins only over an older applied change (later changed_at, or
+    Only hash buckets holding a changed entry are read, and get a new version.
+    A change wins only over an older applied change (later changed_at, or
     equal with a larger change_id), and deletes leave a tombstone that keeps
     their time, so replays and late deliveries never move an entry back.
     """
     spark = changes.sparkSession
-    win = winning_changes(changes.distinct()).withColumn("bucket", _bucket())
-    buckets = [r["bucket"] for r in win.select("bucket").distinct().collect()]
-    if not buckets:
+    buckets, folders = _versions(spark, table)
+    win = winning_changes(changes.distinct()).withColumn("bucket", _bucket(buckets))
+    touched = {r["bucket"] for r in win.select("bucket").distinct().collect()}
+    if not touched:
         return
-    cur = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
+    cur = _read_buckets(spark, table, {b: f for b, f in folders.items() if b in touched}).withColumn(
+        "bucket", _bucket(buckets))
     c, w = cur.alias("c"), win.alias("w")
     j = c.join(w, F.col("c.entry_id") == F.col("w.entry_id"), "full")
     newer = F.col("w.op").isNotNull() & (
@@ -205,15 +248,7 @@ def merge_changes(changes: DataFrame, table: str) -> None:
         F.when(newer, delete).otherwise(F.col("c.is_deleted")).alias("is_deleted"),
         F.coalesce("c.bucket", "w.bucket").alias("bucket"),
     )
-    # Materialize in the shared folder before overwriting the buckets it was read from.
-    merged = merged.checkpoint()
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(table)
-    finally:
-        spark.conf.set(key, previous)
+    _publish(merged, table, buckets, 1 + max((int(f.split("-")[0]) for f in folders.values()), default=0))
 
 
 def changes_to_table(stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -231,5 +266,5 @@ def changes_to_table(stream: DataFrame, table: str, checkpoint: str, trigger_onc
 
 def read_current_entries(spark: SparkSession, table: str) -> DataFrame:
     """The live entries of the current-entry table (tombstones hidden)."""
-    t = spark.read.parquet(table).where(~F.col("is_deleted"))
+    t = _read_buckets(spark, table, _versions(spark, table)[1]).where(~F.col("is_deleted"))
     return t.select("entry_id", *ENTRY_VALUE_COLUMNS, "logged_at", "last_changed_at")

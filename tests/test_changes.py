@@ -25,6 +25,7 @@ def test_applying_feed_twice_changes_nothing(spark, sf0001):
 
 
 def test_upsert_plan_shuffles_snapshot_once(spark, sf0001):
-    plan = changes.time_entry_upsert(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    merged = apply_changes(tables.time_entries(spark, sf0001), tables.entry_updates(spark, sf0001))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
     # snapshot repartition + winners aggregate (partial/final) + one for distinct changes
     assert plan.count("Exchange hashpartitioning") <= 4

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from starloom.plans import exports
 from starloom.sources import csv_exports, tables
-from starloom.sources.csv_exports import NA_TOKENS, STANDARD_HEADERS, VALUE_COLUMNS
+from starloom.sources.csv_exports import (
+    COMMON_NA_TOKENS, NA_TOKENS, STANDARD_HEADERS, VALUE_COLUMNS, parse_exports, typed_sources,
+)
 
 
 def _expected_records(rows):
@@ -80,6 +82,16 @@ def test_csv_fact_build_typing(spark, sf001):
     assert fact.where(F.col("hours_logged").isNotNull()).count() > 0
 
 
+def test_lone_carriage_returns_and_trailing_breaks_stay_text(spark):
+    # Made-up export with awkward characters.
+    body = 'Client,Project,Name,Task,Date,Hours,Note,Billable\r\nA\rB,P,n,t,2024-01-02,8,"x\ry",Yes\r\nC,N/A,n,t,2024-01-02,"8\n",,No'
+    files = spark.createDataFrame([(1, "time_entries", body)], "file_id long, kind string, body string")
+    rows = parse_exports(files).orderBy("record_no").collect()
+    assert [(r.client, r.note, r.project) for r in rows] == [("A\rB", "x\ry", "P"), ("C", None, "N/A")]
+    assert parse_exports(files, COMMON_NA_TOKENS).where("project is null").count() == 1
+    assert sorted(str(r.hours) for r in typed_sources(parse_exports(files))[1].collect()) == ["8.0", "None"]
+
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -139,3 +139,17 @@ def test_person_merge_twice_adds_nothing(spark, sf0001):
     once = rows_of_spark(warehouse.read_stored(spark, db, loads.PERSON_DIM))
     loads.merge_person_dimension(db, names)
     assert rows_of_spark(warehouse.read_stored(spark, db, loads.PERSON_DIM)) == once
+
+
+def test_overwriting_again_after_a_stop_gives_the_same_tables(spark):
+    root = new_run_dir(spark, "rerun")
+    database = new_database_name("rerun")
+    warehouse.ensure_namespace(spark, database, root)
+    spec = loads.PERSON_DIM
+    people = spark.createDataFrame([("1", "ann"), ("2", "bob")], "person_id string, person_name string")
+    warehouse.write_table(people, spec, database, "overwrite")
+    # What a stopped writer leaves in the table's folder.
+    people.write.parquet(os.path.join(root, spec.name, "_temporary", "0"))
+    for _ in range(2):
+        warehouse.write_table(people, spec, database, "overwrite")
+        assert warehouse.read_stored(spark, database, spec).count() == 2
