@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
     definition = bpe.read_definition(tokenizer_file("word_bpe_49k.json"))
-    return bpe.decode(bpe.encode(docs, definition).select("doc_id", "source", "ids"), definition)
+    return bpe.round_trip(docs.select("doc_id", "source", "text"), definition).drop("text")
 
 
 STAGES = [

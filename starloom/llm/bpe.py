@@ -20,7 +20,7 @@ from starloom.llm.arrow import once_per_worker, small, with_results
 #: Undecided symbols at which the transducer looks for tokens to emit.
 FLUSH = 1024
 #: Chunks of text and words whose tokens a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -294,6 +294,18 @@ def decode(rows: DataFrame, definition: str, ids_col: str = "ids") -> DataFrame:
     return inner.mapInArrow(run, schema).toDF(*names, "decoded")
 
 
+def round_trip(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, as ``encode`` and then ``decode`` give them, in one pass and one worker a task."""
+    job, shared = uuid4().hex, docs.sparkSession.sparkContext.broadcast(definition)
+
+    def run(texts: list[bytes]) -> list[list]:
+        encoder, decoder = once_per_worker(job, lambda: (Encoder(shared.value), Decoder(shared.value)))
+        ids = [list(chain.from_iterable(map(encoder.chunks.__getitem__, t.split()))) for t in texts]
+        return [[np.array(x, np.int32) for x in ids], [decoder.decode(x) for x in ids]]
+
+    return with_results(docs, text_col, {"ids": "array<int>", "decoded": "string"}, run)
+
+
 def read_definition(path: str) -> str:
     """The content of a tokenizer file on the machine that starts the job."""
     return Path(path).read_text(encoding="utf-8")

@@ -99,7 +99,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     definition = bpe.read_definition(tokenizer_file("word_bpe_49k.json"))
-    ids = bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), definition).drop("text")
-    return bpe.decode(ids, definition).select(
+    return bpe.round_trip(table(spark, data_dir, "documents").select("doc_id", "text"), definition).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from starloom.llm.bpe import Decoder, Encoder, MergeList, Transducer, decode, encode, read_definition
+from starloom.llm.bpe import Decoder, Encoder, MergeList, Transducer, decode, encode, read_definition, round_trip
 
 
 def definition(name="word_bpe_49k.json"):
@@ -99,4 +99,6 @@ def test_whole_tables(spark, sf001, word_bpe):
     for r in out.collect():
         want = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == want and r.decoded == library.decode(want, skip_special_tokens=False)
+    assert {(r.doc_id, *r.ids, r.decoded) for r in round_trip(docs.union(odd), definition()).collect()} == {
+        (r.doc_id, *r.ids, r.decoded) for r in out.collect()}
     assert encode(docs.limit(0), definition()).count() == 0
