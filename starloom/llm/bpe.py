@@ -6,6 +6,7 @@ import codecs
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 from uuid import uuid4
@@ -17,10 +18,13 @@ from tokenizers import Tokenizer
 
 from starloom.llm.arrow import once_per_worker, small, with_results
 
-#: Undecided symbols at which the transducer looks for tokens to emit.
+#: Symbols that the transducer takes in before it looks for tokens to emit.
 FLUSH = 1024
+#: First symbols by which tokens are looked up, and the sizes to try if no longer token starts with them.
+HEAD = 4
+SHORT = range(HEAD, 0, -1)
 #: Chunks of text and words whose tokens a task remembers.
-REMEMBERED = 50_000
+REMEMBERED = 100_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -58,6 +62,7 @@ class MergeList:
     mark.  A token is the text of its symbols; its rank is its merge's place.
     ``whole`` has the tokens whose own text is encoded as that one token, and
     ``fits`` tells whether two tokens, side by side, stay as they are.
+    ``sizes`` has the sizes of tokens by their first symbols, longest first.
     """
 
     def __init__(self, merges: Iterable[tuple[str, str]], suffix: str = ""):
@@ -67,31 +72,42 @@ class MergeList:
         for i, (a, b) in enumerate(merges):
             self.rank.setdefault((a, b), i)
             self.parts.setdefault(a + b, (a, b))
-        self.longest = max((self._size(t) for t in self.parts), default=1)
         self.fits = Recent(lambda pair: self._meeting(*pair) is None)
         self.whole: set[str] = set()
         for token, parts in self.parts.items():  # in order of rank: parts come before what they make
             if all(p in self.whole or p not in self.parts for p in parts) and self._meeting(*parts) == parts:
                 self.whole.add(token)
+        sizes: dict[str, set[int]] = {}
+        for token in self.whole:
+            sizes.setdefault(token[:HEAD], set(range(1, HEAD + 1))).add(self._size(token))
+        self.sizes = {head: sorted(found, reverse=True) for head, found in sizes.items()}
 
     def _size(self, token: str) -> int:
         return len(token) - len(self.suffix) * bool(self.suffix and token.endswith(self.suffix))
 
-    def sufficient_lookahead(self) -> int:
+    @cached_property
+    def lookahead(self) -> int:
         """Symbols after a token's end that can still change it, at most.
 
         A later symbol undoes a token only by a merge of higher priority across
         its end, and that in turn is undone only by one of higher priority yet,
-        further right, that starts with the symbol the former ends with.  The
-        longest such chain of merges bounds the lookahead.
+        further right, whose left part ends where the former ends: one of the
+        two is a suffix of the other.  The longest such chain of merges bounds
+        the lookahead.
         """
-        ends_with: dict[str, int] = {}  # the reach of merges so far, by the last symbol of their left part
-        reach = 0
+        # The reach of merges so far, by their left part and by each suffix of it.
+        left: dict[str, int] = {}
+        suffix: dict[str, int] = {}
+        longest = 0
         for a, b in self.rank:
-            mine = self._size(b) + ends_with.get(b[-1:], 0)
-            ends_with[a[-1:]] = max(mine, ends_with.get(a[-1:], 0))
-            reach = max(reach, mine)
-        return reach
+            reach = self._size(b)
+            if not (self.suffix and b.endswith(self.suffix)):
+                reach += max(suffix.get(b, 0), *(left.get(b[k:], 0) for k in range(len(b))))
+            longest = max(longest, reach)
+            left[a] = max(reach, left.get(a, 0))
+            for k in range(len(a)):
+                suffix[a[k:]] = max(reach, suffix.get(a[k:], 0))
+        return longest
 
     def _meeting(self, left: str, right: str) -> tuple[str, str] | None:
         """The first merge across the border while both tokens form from symbols; None if there is none.
@@ -123,63 +139,74 @@ class MergeList:
 class Transducer:
     """Encodes one word, symbol by symbol, in memory that doesn't grow with it.
 
-    For each position it knows the last token of the encoding of all before:
-    the longest token ending there that fits what the rest ends with.  A later
-    token starts at one of the last few positions, so tokens that all of these
-    have in common are final and leave.  The merge list's sufficient lookahead
-    bounds how many symbols can wait for that.
+    Symbols have just one row of tokens in which all neighbours fit.  It is
+    found from the left by taking the longest token that fits the one before.
+    Where none does, no row passes, and the token before is taken back.  Tokens
+    further from the end than the merge list's lookahead are final and leave.
     """
 
     def __init__(self, merges: MergeList):
         self.merges = merges
-        self.text, self.last = "", [""]
-
-    def _advance(self, stop: int, end: str = "") -> None:
-        """Last tokens of all positions up to ``stop``; ``end`` marks the word's last symbol."""
-        last, text, whole, fits, longest = self.last, self.text, self.merges.whole, self.merges.fits, self.merges.longest
-        for i in range(len(last), stop + 1):
-            for start in range(i - longest if i > longest else 0, i):
-                token = text[start:i] + end if end else text[start:i]
-                if (token in whole or start == i - 1) and (not last[start] or fits[last[start], token]):
-                    last.append(token)
+        self.text, self.before = "", ""
+
+    def _tokens(self, end: str = "") -> list[str]:
+        """Tokens of the symbols held; ``end`` marks the last one."""
+        text, n, sizes, whole, fits = self.text, len(self.text), self.merges.sizes, self.merges.whole, self.merges.fits
+        tokens, starts, blocked, at, last = [], [], set(), 0, self.before
+        while at < n:
+            for size in sizes.get(text[at:at + HEAD], SHORT):
+                stop = at + size
+                if stop >= n:
+                    if stop > n:
+                        continue
+                    token = text[at:] + end
+                else:
+                    token = text[at:stop]
+                if (token in whole or size == 1) and stop not in blocked and (not last or fits[last, token]):
+                    tokens.append(token)
+                    starts.append(at)
+                    at, last = stop, token
                     break
             else:
-                raise ValueError("merges don't cover the text")
-
-    def _path(self, at: int) -> list[int]:
-        out = [at]
-        while out[-1] > 0 and self.last[out[-1]]:
-            out.append(out[-1] - self.merges._size(self.last[out[-1]]))
-        return out[::-1]
+                if not tokens:
+                    raise ValueError("merges don't cover the text")
+                blocked.add(at)
+                at = starts.pop()
+                tokens.pop()
+                last = tokens[-1] if tokens else self.before
+        return tokens
 
     def feed(self, text: str, final: bool) -> Iterator[str]:
         """Adds symbols and yields tokens that can't change any more; ``final`` ends the word."""
-        while text:
-            part, text = text[:FLUSH], text[FLUSH:]
-            self.text += part
-            stop = len(self.text) - (final and not text)
-            self._advance(stop)
-            if not (final and not text):
-                yield from self._settle()
-        if final and self.text and len(self.last) <= len(self.text):
-            self._advance(len(self.text), self.merges.suffix)
-            yield from [self.last[i] for i in self._path(len(self.text))[1:]]
-
-    def _settle(self) -> Iterator[str]:
-        n = len(self.text)
-        paths = [self._path(i) for i in range(max(0, n - self.merges.longest), n + 1)]
-        common = set(paths[0]).intersection(*paths[1:])
-        done = max(common, default=0)
-        if done > 0:
-            out = [i for i in paths[0] if 0 < i <= done]
-            yield from [self.last[i] for i in out[:-1]]
-            # The newest final token stays as what the next one has to fit.
-            keep = out[-1] - self.merges._size(self.last[out[-1]])
-            self.text, self.last = self.text[keep:], ["", *self.last[keep + 1:]]
-
-
-def _ascii_rule(spec: dict) -> re.Pattern | None:
-    """What the file's rules do to printable ASCII, as one pattern for lower-cased text; None for rules of another kind."""
+        while len(text) > FLUSH or text and not final:
+            self.text += text[:FLUSH]
+            text = text[FLUSH:]
+            yield from self._settled()
+        self.text += text
+        if final and self.text:
+            yield from self._tokens(self.merges.suffix)
+
+    def _settled(self) -> Iterator[str]:
+        # The last symbol may yet turn out to end the word, which makes it another one.
+        sure = len(self.text) - 1 - self.merges.lookahead
+        if sure <= 0:
+            return
+        done = 0
+        for token in self._tokens():
+            if done + len(token) > sure:
+                break
+            done += len(token)
+            self.before = token
+            yield token
+        self.text = self.text[done:]
+
+
+#: Printable ASCII and the accented letters of Latin-1, which all are composed and have simple lower case.
+_LATIN = re.compile("[ -~À-ÖØ-öø-ÿ]*")
+
+
+def _latin_rule(spec: dict) -> re.Pattern | None:
+    """How the file's rules cut lower-cased ``_LATIN`` text, as one pattern; None for rules of another kind."""
     kinds = [n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])]
     cuts = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
     if kinds != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
@@ -187,7 +214,7 @@ def _ascii_rule(spec: dict) -> re.Pattern | None:
     split, level = cuts
     if not split["invert"] or split["behavior"] != "Removed" or level["use_regex"] or level["add_prefix_space"]:
         return None
-    return re.compile(split["pattern"]["Regex"].replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9"), re.ASCII)
+    return re.compile(split["pattern"]["Regex"].replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9"))
 
 
 class Encoder:
@@ -206,24 +233,31 @@ class Encoder:
         library = Tokenizer.from_str(definition)
         self.normalise = library.normalizer.normalize_str if library.normalizer else str
         self.cut = library.pre_tokenizer.pre_tokenize_str
-        self.ascii = _ascii_rule(spec)
+        self.latin = _latin_rule(spec)
+        spelled = byte_characters()
+        self.spelled = {c: "".join(spelled[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
+        self.marks = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.words = Recent(self._word)
-        self.chunks = Recent(lambda chunk: self.encode(chunk.decode("utf-8", "replace")))
+        self.chunks = Recent(lambda chunk: tuple(self.encode(chunk.decode("utf-8", "replace"))))
 
     def _word(self, word: str) -> tuple[int, ...]:
         return tuple([self.vocabulary[t] for t in Transducer(self.merges).feed(word, True)])
 
     def _plain(self, text: str) -> list[int]:
-        if self.ascii and text.isascii() and text.isprintable():
-            return [i for word in self.ascii.findall(text.lower()) for i in self.words[word]]
-        return [i for word, _ in self.cut(self.normalise(text)) for i in self.words[word]]
+        if self.latin and _LATIN.fullmatch(text):
+            words = self.latin.findall(text.lower())
+            if not text.isascii():
+                words = [word.translate(self.spelled) for word in words]
+        else:
+            words = [word for word, _ in self.cut(self.normalise(text))]
+        return [i for word in words for i in self.words[word]]
 
     def encode(self, text: str) -> list[int]:
-        at = min(((text.find(s), -len(s), s) for s in self.special if s in text), default=None)
-        if at is None:
+        mark = self.marks.search(text)
+        if not mark:
             return self._plain(text)
-        start, _, mark = at
-        return [*(self._plain(text[:start]) if start else []), self.special[mark], *self.encode(text[start + len(mark):])]
+        start, end = mark.span()
+        return [*(self._plain(text[:start]) if start else []), self.special[mark[0]], *self.encode(text[end:])]
 
 
 def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:

@@ -38,14 +38,17 @@ def test_random_merge_lists_match_the_library():
         rules = MergeList(merges)
         for _ in range(30):
             word = "".join(rng.choice(symbols) for _ in range(rng.randint(1, 30)))
-            assert list(Transducer(rules).feed(word, True)) == library.encode(word).tokens, (merges, word)
+            machine, tokens = Transducer(rules), []
+            for i, symbol in enumerate(word):
+                tokens += machine.feed(symbol, i == len(word) - 1)
+            assert tokens == list(Transducer(rules).feed(word, True)) == library.encode(word).tokens, (merges, word)
 
 
 def test_tokens_beyond_the_lookahead_never_change():
     rng = random.Random(5)
     merges = [("a", "b"), ("b", "c"), ("ab", "c"), ("c", "a"), ("bc", "a")]
     rules = MergeList(merges)
-    ahead = rules.sufficient_lookahead()
+    ahead = rules.lookahead
     for _ in range(300):
         word = "".join(rng.choice("abc") for _ in range(40))
         cut = rng.randint(ahead + 1, 39)
