@@ -17,9 +17,10 @@ import zlib
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 BLOCK = 2048
-_SLOTS = 1024
+_SLOTS = 1024  # a power of two
 _SCALE = 18  # order-0 frequencies add up to 2 ** _SCALE, which exceeds the size of any vocabulary by far
 _LOW, _WORD = np.uint64(1 << 32), np.uint64(16)
 _U = np.uint64
@@ -52,7 +53,7 @@ class _Contexts:
         """Ids guessed by order 2 and 1, and the upper ends of their shares of 65,536."""
         a, b = self.last
         a = a * 40503
-        self.slot = [self.at + (a >> 4) % _SLOTS, self.at + ((a + b * 30011) >> 5) % _SLOTS]
+        self.slot = [self.at + (a >> 4 & _SLOTS - 1), self.at + (a + b * 30011 >> 5 & _SLOTS - 1)]
         held = [g.take(s) for g, s in zip(self.guess, self.slot)]
         self.sure = [h & 3 for h in held]
         self.cell = [self.row + s for s in self.sure]
@@ -79,7 +80,8 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> Pack:
     if not n:
         return Pack(0, b"", [], [], b"")
     lanes = -(-n // block)
-    used, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    place, used = pd.factorize(ids, sort=True)
+    counts = np.bincount(place)
     if len(used) >= 1 << _SCALE:
         raise ValueError(f"a pack can hold {1 << _SCALE} different ids")
     share = _frequencies(counts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -22,6 +23,8 @@ PACK_IDS = 4_000_000
 REMEMBERED = 500_000
 #: Bytes of text whose unknown chunks go to the tokenizer together.
 _GROUP = 2_000_000
+#: Chunks in one call's text.
+_ROW = 20
 _PACK = ("part int, seq int, before long, docs array<struct<id:{id},n:long>>, n_ids long, table binary, "
          "sizes array<int>, checksums array<long>, payload binary")
 
@@ -37,21 +40,35 @@ class ChunkTokenizer:
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
+        self.line_break, = self._ask(["\n"])
         self.known: dict[bytes, bytes | None] = {}
 
     def _ask(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, chunks: set[bytes]) -> None:
-        if len(self.known) + len(chunks) > REMEMBERED:
-            self.known.clear()
         new = [c for c in chunks if c not in self.known]
-        texts = [c.decode("utf-8", "replace") for c in new]
-        inner = [t[t[:1] == " ":] for t in texts]
-        plain = [t == "\n" or bool(i) and not (i[0].isspace() or i[-1].isspace()) for t, i in zip(texts, inner)]
-        self.known.update(zip(new, self._ask(texts)))
-        self.known.update((c, None) for c, ok in zip(new, plain) if not ok)
+        if len(self.known) + len(new) > REMEMBERED:  # what the texts at hand use stays
+            self.known = {c: self.known[c] for c in chunks if c in self.known}
+        alone = []
+        for chunk in new:
+            text = chunk.decode("utf-8", "replace")
+            inner = text[text[:1] == " ":]
+            if inner and not (inner[0].isspace() or inner[-1].isspace()):
+                alone.append((chunk, text))
+            else:
+                self.known[chunk] = self.line_break if chunk == b"\n" else None
+        # One call costs much more than a short text, so chunks go in rows, parted by line breaks.
+        for i in range(0, len(alone), _ROW * 1000):
+            part = alone[i:i + _ROW * 1000]
+            rows = self._ask(["\n".join([text for _, text in part[j:j + _ROW]]) for j in range(0, len(part), _ROW)])
+            joined = self.line_break.join(rows)
+            ends = np.flatnonzero(np.frombuffer(joined, "<u4") == np.frombuffer(self.line_break, "<u4")) * 4
+            at = 0
+            for (chunk, _), end in zip(part, [*ends.tolist(), len(joined)], strict=True):
+                self.known[chunk] = joined[at:end]
+                at = end + 4
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         cut = [t.replace(b" ", b"\0 ").replace(b"\n", b"\0\n\0").split(b"\0") if t and b"\0" not in t else None
