@@ -16,6 +16,8 @@ join then reuses that partitioning on both sides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,13 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.distinct()
 
 
-def winning_changes(changes: DataFrame, as_of: Column | None = None) -> DataFrame:
+def winning_changes(changes: DataFrame, as_of: Column | None = None,
+                    values: Sequence[str] = ENTRY_VALUE_COLUMNS) -> DataFrame:
     """Per entry, the change with the latest changed_at (ties: larger change_id).
 
     With ``as_of`` only changes made at or before that instant compete.
-    Columns: entry_id, op, changed_at, change_id and the value columns.
+    Repeated deliveries of a change don't matter.  Columns: entry_id, op,
+    changed_at, change_id and ``values``.
     """
     c = changes
     if as_of is not None:
@@ -53,32 +57,34 @@ def winning_changes(changes: DataFrame, as_of: Column | None = None) -> DataFram
         F.col("changed_at").alias("changed_at"),
         F.col("change_id").alias("change_id"),
         F.col("op").alias("op"),
-        *[F.col(v).alias(v) for v in ENTRY_VALUE_COLUMNS],
+        *[F.col(v).alias(v) for v in values],
     )
     win = c.groupBy(ID).agg(F.max(order).alias("w"))
     return win.select(ID, "w.*")
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame, as_of: Column | None = None) -> DataFrame:
+def apply_changes(snapshot: DataFrame, changes: DataFrame, as_of: Column | None = None,
+                  values: Sequence[str] = ENTRY_VALUE_COLUMNS) -> DataFrame:
     """Current state: snapshot merged with the winning change of each entry.
 
     An upsert replaces all value columns (nulls included) or inserts an
     unknown entry; a delete removes the entry; deletes of unknown ids do
-    nothing.  Columns: entry_id, the value columns, logged_at (null for
-    inserted entries) and last_changed_at (null when unchanged).  With
-    ``as_of``, only snapshot rows logged and changes made by then count.
+    nothing.  Columns: entry_id, ``values`` (name just those needed, and no
+    others are read), logged_at (null for inserted entries) and
+    last_changed_at (null when unchanged).  With ``as_of``, only snapshot rows
+    logged and changes made by then count.
     """
     snap = snapshot
     if as_of is not None:
         snap = snap.where(F.col("logged_at") <= as_of)
-    snap = snapshot_by_id(snap, ENTRY_VALUE_COLUMNS + ["logged_at"])
-    win = winning_changes(distinct_changes(changes), as_of)
+    snap = snapshot_by_id(snap, [*values, "logged_at"])
+    win = winning_changes(changes, as_of, values)
     s, w = snap.alias("s"), win.alias("w")
     merged = s.join(w, F.col(f"s.{ID}") == F.col(f"w.{ID}"), "full")
     changed = F.col("w.op").isNotNull()
     out = merged.where(F.coalesce(F.col("w.op"), F.lit("")) != F.lit("delete")).select(
         F.coalesce(F.col(f"s.{ID}"), F.col(f"w.{ID}")).alias(ID),
-        *[F.when(changed, F.col(f"w.{v}")).otherwise(F.col(f"s.{v}")).alias(v) for v in ENTRY_VALUE_COLUMNS],
+        *[F.when(changed, F.col(f"w.{v}")).otherwise(F.col(f"s.{v}")).alias(v) for v in values],
         F.col("s.logged_at").alias("logged_at"),
         F.col("w.changed_at").alias("last_changed_at"),
     )
@@ -92,6 +98,8 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     then each change ordered by changed_at and change_id.  ``valid_to`` is
     the next version's ``valid_from``.  Deletes are versions with
     ``is_deleted`` true and null values.
+
+    Rows are dealt by entry once; repeated rows go and versions are numbered there.
     """
     from pyspark.sql import Window
 
@@ -99,16 +107,16 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         ID, *ENTRY_VALUE_COLUMNS, F.col("logged_at").alias("valid_from"),
         F.lit(0).alias("__kind"), F.lit(None).cast("long").alias("__change_id"),
         F.lit(False).alias("is_deleted"),
-    ).distinct()
+    )
     is_delete = F.col("op") == F.lit("delete")
-    chg = distinct_changes(changes).select(
+    chg = changes.select(
         ID,
         *[F.when(is_delete, F.lit(None).cast(changes.schema[v].dataType)).otherwise(F.col(v)).alias(v)
           for v in ENTRY_VALUE_COLUMNS],
         F.col("changed_at").alias("valid_from"), F.lit(1).alias("__kind"),
         F.col("change_id").alias("__change_id"), is_delete.alias("is_deleted"),
     )
-    allv = snap.unionByName(chg)
+    allv = snap.unionByName(chg).repartition(ID).distinct()
     w = Window.partitionBy(ID).orderBy("__kind", "valid_from", "__change_id")
     out = allv.select(
         "*",

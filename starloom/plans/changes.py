@@ -36,7 +36,7 @@ def late_delivered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hours_as_of(entries: DataFrame, changes: DataFrame, instant: dt.datetime) -> DataFrame:
     """Entries and hours per client project as the trackers knew them at ``instant``."""
     at = F.timestamp_micros(F.lit(round(instant.timestamp() * 1_000_000)))
-    state = apply_changes(entries, changes, as_of=at)
+    state = apply_changes(entries, changes, as_of=at, values=["client", "project", "hours"])
     state = state.where(F.col("client").isNotNull() & F.col("project").isNotNull())
     return state.groupBy("client", "project").agg(
         F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours")

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from starloom.operators.facts import FACT_CLUSTER_COLUMNS, JOIN_KEYS, build_fact
 from starloom.operators.quality import clean_allocations, with_entry_reason
 from starloom.operators.validation import TableSpec, schema_problems, table_health, validate_bundle
 from starloom.plans.star import build_star
-from starloom.runtime import new_database_name, new_run_dir
+from starloom.runtime import new_database_name, new_run_dir, staged
 from starloom.sources import tables, warehouse
 
 
@@ -84,11 +83,15 @@ def load_star(
 
     With ``write=False`` nothing is written whatever the checks find.
 
-    Creates missing tables first (existing ones are left alone).  The
-    checks run as one aggregate per table before any write; the writes then
-    bind columns by name.  Returns one report row per table.
+    Creates missing tables first (existing ones are left alone).  Partitioned
+    tables, the large ones, are staged in the shared folder, so that checks and
+    write don't both compute them.  The checks run as one aggregate per table
+    before any write; the writes then bind columns by name.  Returns one report
+    row per table.
     """
     spark = next(iter(built.values())).sparkSession
+    if write:
+        built = {name: staged(df, name) if specs[name].partition_by else df for name, df in built.items()}
     warehouse.ensure_tables(spark, database, specs)
     schema_ok = all(not schema_problems(df, specs[name]) for name, df in built.items())
     # All tables are checked in one job: one health row per table.
@@ -183,8 +186,8 @@ def refresh_fact(
 
     Only date partitions holding an old or new date of a changed entry are
     rewritten, plus the null-date partition (unmatched allocations and
-    invalid dates can change with any entry).  Partitions left without rows
-    are dropped.  The new contents are computed from the inputs alone, so a
+    invalid dates can change with any entry) if its rows differ.  Partitions
+    left without rows are dropped.  The new contents are computed from the inputs alone, so a
     rerun after a stop rewrites the same partitions with the same rows.
     """
     spark = allocations.sparkSession
@@ -207,23 +210,25 @@ def refresh_fact(
     keys = entries.select(*JOIN_KEYS).dropna().distinct()
     fresh = build_fact(allocations, wanted, unmatched="drop").unionByName(
         build_fact(allocations.join(keys, list(JOIN_KEYS), "left_anti"), entries.limit(0)))
-    # The fresh rows feed the write and the list of emptied days: keep them once.
-    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    # The fresh rows feed the write, the comparison and the list of emptied days.
+    stored = spark.table(table)
+    fresh = staged(spec.conform(fresh).select(*stored.columns), "fresh_fact")
+    undated, old = fresh.where(F.col("date").isNull()), stored.where(F.col("date").isNull())
+    no_undated = undated.isEmpty()
+    if no_undated or undated.exceptAll(old).isEmpty() and old.exceptAll(undated).isEmpty():
+        fresh = fresh.where(F.col("date").isNotNull())
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
     try:
-        stored_order = spark.table(table).columns
-        out = warehouse.laid_out(spec.conform(fresh), spec).select(*stored_order)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
-        try:
-            out.write.mode("overwrite").insertInto(table)
-        finally:
-            spark.conf.set(key, previous)
-        # Touched days that now hold no rows keep their old files; drop them.
-        kept = fresh.select("date").where(F.col("date").isNotNull()).distinct()
-        emptied = [r["date"] for r in touched.join(kept, "date", "left_anti").collect()]
+        warehouse.laid_out(fresh, spec).select(*stored.columns).write.mode("overwrite").insertInto(table)
     finally:
-        fresh.unpersist()
+        spark.conf.set(key, previous)
+    # Touched days that now hold no rows keep their old files; drop them.
+    kept = fresh.select("date").distinct()
+    emptied = [r["date"] for r in touched.join(kept, "date", "left_anti").collect()]
+    if no_undated:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`date` = NULL)")
     if emptied:
         parts = ", ".join(f"PARTITION (`date` = DATE '{d.isoformat()}')" for d in emptied)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
@@ -236,12 +241,9 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.ensure_tables(spark, database, {spec.name: spec})
     alloc = tables.allocations(spark, data_dir)
     # The deduplicated snapshot feeds the first load and every step of the refresh.
-    base = snapshot_by_id(tables.time_entries(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        warehouse.write_table(build_fact(alloc, base), spec, database, "overwrite")
-        refresh_fact(alloc, base, tables.entry_updates(spark, data_dir), database, spec)
-    finally:
-        base.unpersist()
+    base = staged(snapshot_by_id(tables.time_entries(spark, data_dir)), "snapshot")
+    warehouse.write_table(build_fact(alloc, base), spec, database, "overwrite")
+    refresh_fact(alloc, base, tables.entry_updates(spark, data_dir), database, spec)
     return warehouse.read_stored(spark, database, spec)
 
 
@@ -273,29 +275,20 @@ def dimension_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
                       F.coalesce(F.col("in_allocations"), F.lit(False)).alias("in_allocations"))
 
 
-def quarantine_entries(entries: DataFrame, allocations: DataFrame, staging_path: str, quarantine_path: str) -> None:
-    """Write clean entries to staging and rejected ones, with reason, to quarantine.
-
-    Both paths must not exist yet; nothing already there is replaced.
+def quarantine_entries(entries: DataFrame, allocations: DataFrame, path: str) -> tuple[str, str]:
+    """Write clean entries and rejected ones, with reason, to two folders under ``path`` and return these.
 
-    Entries are checked once per entry id; the judged rows are kept (memory,
-    spilling to disk) for the two writes, so the rules are evaluated once.  A
-    lost executor's blocks are recomputed from the short lineage.
+    ``path`` must not exist yet; nothing already there is replaced.  Entries are
+    checked once per entry id and written once, parted by outcome.
     """
-    judged = with_entry_reason(entries.distinct(), allocations).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        judged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(staging_path)
-        judged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        judged.unpersist()
+    judged = with_entry_reason(entries.distinct(), allocations)
+    outcome = F.when(F.col("reason").isNull(), "staging").otherwise("quarantine")
+    judged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return os.path.join(path, "outcome=staging"), os.path.join(path, "outcome=quarantine")
 
 
 def bad_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry with the first rule it fails (null when clean), from the written tables."""
-    root = new_run_dir(spark, "quarantine")
-    staging, quarantine = os.path.join(root, "staging"), os.path.join(root, "quarantine")
-    quarantine_entries(tables.time_entries(spark, data_dir), tables.allocations(spark, data_dir),
-                       staging, quarantine)
-    clean = spark.read.parquet(staging).select("entry_id", F.lit(None).cast("string").alias("reason"))
-    rejected = spark.read.parquet(quarantine).select("entry_id", "reason")
-    return clean.unionByName(rejected)
+    path = new_run_dir(spark, "quarantine")
+    quarantine_entries(tables.time_entries(spark, data_dir), tables.allocations(spark, data_dir), path)
+    return spark.read.schema("entry_id long, reason string").parquet(path).select("entry_id", "reason")

@@ -224,7 +224,7 @@ def merge_changes(changes: DataFrame, table: str) -> None:
     """
     spark = changes.sparkSession
     buckets, folders = _versions(spark, table)
-    win = winning_changes(changes.distinct()).withColumn("bucket", _bucket(buckets))
+    win = winning_changes(changes).withColumn("bucket", _bucket(buckets))
     touched = {r["bucket"] for r in win.select("bucket").distinct().collect()}
     if not touched:
         return

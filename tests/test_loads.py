@@ -131,6 +131,35 @@ def test_refresh_leaves_untouched_partitions_alone(spark, tmp_path):
     assert days == [("2024-01-02", 1.0), ("2024-01-05", 2.5)]
 
 
+def test_refresh_rewrites_undated_rows_only_when_they_change(spark):
+    import datetime as dt
+
+    from starloom.operators.facts import build_fact
+    from starloom.sources.tables import ALLOCATIONS_SCHEMA, ENTRY_UPDATES_SCHEMA, TIME_ENTRIES_SCHEMA
+    ts = dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc)
+    # Made-up rows: bob has no entries, so the fact holds their allocation without a date.
+    alloc = spark.createDataFrame([(1, "A", "P", "R", "ann", "T", "2024-01-01", "2024-01-31", 8.0),
+                                   (2, "A", "P", "R", "bob", "T", "2024-01-01", "2024-01-31", 4.0)], ALLOCATIONS_SCHEMA)
+    entries = spark.createDataFrame([(10, "A", "P", "ann", "T", "2024-01-02", 1.0, None, "Yes", ts)], TIME_ENTRIES_SCHEMA)
+    first = (1, 10, "upsert", ts, "A", "P", "ann", "T", "2024-01-02", 2.5, None, "Yes")
+    second = (2, 11, "upsert", ts, "A", "P", "bob", "T", "2024-01-03", 3.0, None, "Yes")
+    spec, db = loads.STAR_SPECS["fact_work_tracking"], _db(spark, "undated")
+    warehouse.ensure_tables(spark, db, {spec.name: spec})
+    warehouse.write_table(build_fact(alloc, entries), spec, db, "overwrite")
+
+    def undated_files():
+        stored = spark.table(f"`{db}`.`{spec.name}`").where("date IS NULL")
+        return {r[0] for r in stored.selectExpr("_metadata.file_path").distinct().collect()}
+
+    before = undated_files()
+    assert before
+    loads.refresh_fact(alloc, entries, spark.createDataFrame([first], ENTRY_UPDATES_SCHEMA), db, spec)
+    assert undated_files() == before
+    loads.refresh_fact(alloc, entries, spark.createDataFrame([first, second], ENTRY_UPDATES_SCHEMA), db, spec)
+    stored = sorted((str(r.date), r.hours_logged) for r in warehouse.read_stored(spark, db, spec).collect())
+    assert stored == [("2024-01-02", 2.5), ("2024-01-03", 3.0)]
+
+
 def test_person_merge_twice_adds_nothing(spark, sf0001):
     db = _db(spark, "merge")
     warehouse.ensure_tables(spark, db, {loads.PERSON_DIM.name: loads.PERSON_DIM})
