@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow import column
-from starloom.runtime import staged
+from starloom.runtime import bounded_broadcast, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Slots of the schedule, as a power of two.  A source's share is met to within one slot.
+#: A slot of the schedule holds at most this power of two's part of all words.
 SLOT_BITS = 14
 #: How often the mix may repeat a source, at most.
 MAX_EPOCHS = 3
@@ -43,23 +43,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
         F.col("open_level") * F.col("weight")).alias("target"))
 
 
-def schedule(targets: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
-    """``source``, ``rank``, ``slot``: which source each of ``2 ** slot_bits`` slots takes from, and its how-manieth slot it is.
+def whole_words() -> F.Column:
+    """A source's target in whole words: at least one if there is any target."""
+    return F.when(F.col("target") > 0, F.greatest(F.rint("target"), F.lit(1.0))).otherwise(0.0).cast("long")
 
-    Slot t looks at point v(t), its bits read backwards behind the point (the
-    van der Corput sequence), on the line of cumulative weights.  The first
-    slots of any number are spread evenly over the line, and the whole sequence
-    meets every multiple of ``2 ** -slot_bits`` once.
+
+def with_slots(targets: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
+    """``targets`` with ``words``, the target in whole words, and ``slots``, the number of slots that share them.
+
+    A source with any target gets at least one word and one slot, however small
+    its share is.  So there are about ``2 ** slot_bits`` slots, and up to one
+    more for each source.
     """
-    slots = 1 << slot_bits
-    order = Window.partitionBy(F.lit(0)).orderBy(F.col("source").isNull(), "source")
-    upto = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    all_ = F.sum("target").over(Window.partitionBy(F.lit(0)))
-    edge = targets.where("target > 0").select("source", F.rint(upto / all_ * slots).cast("int").alias("end")).withColumn(
-        "start", F.coalesce(F.lag("end").over(order), F.lit(0)))
-    points = edge.where("end > start").select("source", F.explode(F.sequence("start", F.col("end") - 1)).alias("point"))
-    backwards = F.conv(F.reverse(F.lpad(F.bin("point"), slot_bits, "0")), 2, 10).cast("int")
-    points = points.withColumn("slot", backwards)
+    block = F.greatest(F.sum("source_size").over(Window.partitionBy(F.lit(0))) / F.lit(1 << slot_bits), F.lit(1.0))
+    return targets.withColumn("words", whole_words()).withColumn("slots", F.ceil(F.col("words") / block))
+
+
+def schedule(targets: DataFrame) -> DataFrame:
+    """``source``, ``rank``, ``slot``: which slots take from each source, and the how-manieth of its slots each is.
+
+    The sources' slots lie side by side as points on a line.  Slot t looks at
+    the point that is t with its bits read backwards (the van der Corput
+    sequence), and is left out if the line ends before it.  So the first slots
+    of any number are spread evenly over the line, and every point is met once.
+    """
+    every = Window.partitionBy(F.lit(0))
+    order = every.orderBy(F.col("source").isNull(), "source").rowsBetween(Window.unboundedPreceding, 0)
+    edge = targets.where("slots > 0").select("source", "slots", F.sum("slots").over(order).alias("end"),
+                                             F.length(F.bin(F.sum("slots").over(every) - 1)).alias("bits"))
+    points = edge.select("source", "bits", F.explode(F.sequence(F.col("end") - F.col("slots"), F.col("end") - 1)).alias("point"))
+    points = points.withColumn("slot", F.expr("cast(conv(reverse(lpad(bin(point), bits, '0')), 2, 10) as int)"))
     return points.select("source", (F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1).alias("rank"),
                          "slot")
 
@@ -68,12 +81,13 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = MAX_EPOCHS, slot_bits: int = SLOT_BITS) -> DataFrame:
     """What the mix takes of every document, as pieces in training order.
 
-    Each source's documents, in hash order, form one endless line of words that
-    is cut into equal blocks; the source's n-th slot takes its n-th block.
+    Each source's documents, in hash order, form one endless line of words.  It
+    ends at the source's target and is cut into equal blocks, one for each of
+    its slots; the source's n-th slot takes its n-th block.
     Returns ``id``, ``place`` (in hash order), ``source``, ``size``, ``source_size``, ``target`` and
     ``pieces``: per piece its ``slot``, ``epoch``, first word (``start``) and
     number of ``words``.  The sums of ``words`` per source are its target, to
-    within a slot, and no word is taken more than ``max_epochs`` times.
+    within a word, and no word is taken more than ``max_epochs`` times.
 
     A null text has size 0, and so have texts without words; they have no
     pieces.  A null source is a source of its own.  Equal ids and equal rows are
@@ -86,9 +100,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(column(docs, id_col), text).alias("place")), "document-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = staged(source_targets(totals, weights, max_epochs), "source-targets")
-    plan = schedule(targets, slot_bits)
-    slots = F.lit(1 << slot_bits)
+    targets = staged(with_slots(source_targets(totals, weights, max_epochs), slot_bits), "source-targets")
 
     # Words before each document of its source: a sum over runs of the hash order, then one within the run.
     rows = sized.withColumn("run", F.shiftright("place", 64 - RUNS.bit_length() + 1))
@@ -100,23 +112,22 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     rows = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     rows = rows.join(runs, F.col("source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r"))).withColumn(
         "start", F.col("base") + F.col("before")).withColumn("key", F.monotonically_increasing_id())
-    named = targets.select(F.col("source").alias("s2"), "source_size", "target")
-    total = F.lit(int(targets.agg(F.sum("source_size")).first()[0] or 0))
+    named = targets.select(F.col("source").alias("s2"), "source_size", "target", "words", "slots")
     rows = staged(rows.join(named, F.col("source").eqNullSafe(F.col("s2"))).select(
-        "key", "id", "place", "source", "size", "source_size", "target", "start"), "document-lines")
+        "key", "id", "place", "source", "size", "source_size", "target", "words", "slots", "start"), "document-lines")
 
-    # Block r starts at word r * total / slots, rounded down; a source's lines of all epochs follow each other.
-    lines = rows.where("size > 0").select("key", "source", "size", F.explode(
+    # Block r starts at word r * words / slots, rounded down; a source's lines of all epochs follow each other.
+    lines = rows.where("size > 0").select("key", "source", "size", "words", "slots", F.explode(
         F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda e: F.struct(
             e.alias("epoch"), (F.col("start") + e * F.col("source_size")).alias("at")))).alias("line")).select("*", "line.*")
-    lines = lines.withColumns({"total": total, "slots": slots})
+    lines = lines.where("at < words").withColumn("upto", F.least(F.expr("at + size"), "words"))
     blocks = lines.withColumn("rank", F.explode(F.expr(
-        "sequence(((at + 1) * slots - 1) div total, ((at + size) * slots - 1) div total)")))
-    # The schedule has 2 ** slot_bits rows, however large the corpus is.
-    plan = F.broadcast(plan.select(F.col("source").alias("s3"), F.col("rank").alias("r3"), "slot"))
+        "sequence(((at + 1) * slots - 1) div words, (upto * slots - 1) div words)")))
+    # The schedule grows with the number of sources, not with the corpus.
+    plan, _ = bounded_broadcast(schedule(targets).select(F.col("source").alias("s3"), F.col("rank").alias("r3"), "slot"))
     pieces = blocks.join(plan, F.col("source").eqNullSafe(F.col("s3")) & (F.col("rank") == F.col("r3"))).withColumns({
-        "from": F.greatest("at", F.expr("rank * total div slots")),
-        "to": F.least(F.expr("at + size"), F.expr("(rank + 1) * total div slots"))}).where("to > from")
+        "from": F.greatest("at", F.expr("rank * words div slots")),
+        "to": F.least("upto", F.expr("(rank + 1) * words div slots"))}).where("to > from")
     pieces = pieces.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
         "slot", "epoch", F.expr("from - at").alias("start"), F.expr("to - from").alias("words")))).alias("pieces"))
     return rows.join(pieces, "key", "left").select(
@@ -132,12 +143,14 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` in the mix's proportions: each document as often as the mix takes it.
 
     Documents stay whole.  The one at which a source's last slot ends counts if
-    the mix takes at least half of it.
+    the mix takes at least half of it, or if it is all that there is of the source.
     """
     taken = mix(docs, id_col, text_col, source_col, **options)
     words = F.transform(F.sequence(F.lit(0), F.lit(options.get("max_epochs", MAX_EPOCHS) - 1)), lambda e: F.aggregate(
         F.filter("pieces", lambda p: p["epoch"] == e), F.lit(0).cast("long"), lambda n, p: n + p["words"]))
     times = F.size(F.filter(words, lambda w: (w > 0) & (2 * w >= F.col("size"))))
+    alone = (whole_words() > 0) & (words_taken() == whole_words())
+    times = F.greatest(times, alone.cast("int"))
     same = Window.partitionBy("id", "place").orderBy("times")
     taken = taken.select("id", "place", times.alias("times")).withColumn("nth", F.row_number().over(same))
     place = F.xxhash64(column(docs, id_col), column(docs, text_col))

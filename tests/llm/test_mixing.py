@@ -59,3 +59,20 @@ def test_whole_documents_repeat_with_the_mix(spark):
     n = {r.source: r["count"] for r in out.groupBy("source").count().collect()}
     assert n["small"] == 30 and abs(n["big"] - 70) <= 1
     assert mixed_documents(df.limit(0)).count() == 0
+
+
+def test_small_sources_meet_their_targets_however_few_slots_there_are(spark):
+    docs = [(i, "w " * 5000, "large") for i in range(20)] + [(100 + i, "one two three", f"s{i}") for i in range(40)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    by_source = mix(df, slot_bits=4).withColumn("taken", words_taken()).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(by_source) == 41 and all(r.target > 0 and abs(r.taken - r.target) <= 0.5 for r in by_source)
+    n = {r.source: r["count"] for r in mixed_documents(df, slot_bits=4).groupBy("source").count().collect()}
+    assert n.pop("large") == 20 and set(n.values()) == {3} and len(n) == 40
+
+
+def test_a_source_keeps_a_document_longer_than_twice_its_target(spark):
+    docs = [(i, "w " * 100, f"s{i}") for i in range(3)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    n = {r.source: r["count"] for r in mixed_documents(df, weights=(1, 9, 9)).groupBy("source").count().collect()}
+    assert n["s0"] == 1 and n["s1"] >= 1 and n["s2"] >= 1
