@@ -24,7 +24,7 @@ FLUSH = 1024
 HEAD = 4
 SHORT = range(HEAD, 0, -1)
 #: Chunks of text and words whose tokens a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -186,6 +186,13 @@ class Transducer:
         if final and self.text:
             yield from self._tokens(self.merges.suffix)
 
+    def word(self, text: str) -> list[str]:
+        """Tokens of a whole word, fed at once if it is short."""
+        if len(text) > FLUSH:
+            return list(self.feed(text, True))
+        self.text = text
+        return self._tokens(self.merges.suffix) if text else []
+
     def _settled(self) -> Iterator[str]:
         # The last symbol may yet turn out to end the word, which makes it another one.
         sure = len(self.text) - 1 - self.merges.lookahead
@@ -201,8 +208,8 @@ class Transducer:
         self.text = self.text[done:]
 
 
-#: Printable ASCII and the accented letters of Latin-1, which all are composed and have simple lower case.
-_LATIN = re.compile("[ -~À-ÖØ-öø-ÿ]*")
+#: ASCII text and the accented letters of Latin-1, which all are composed and have simple lower case.
+_LATIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ]*")
 
 
 def _latin_rule(spec: dict) -> re.Pattern | None:
@@ -221,6 +228,7 @@ class Encoder:
     """Token ids of text, as a vocabulary file's own rules cut and merge it.
 
     ``chunks`` maps a piece of text between white space, as UTF-8, to its ids.
+    Texts of plain Latin letters are cut into words at once instead.
     """
 
     def __init__(self, definition: str):
@@ -238,26 +246,31 @@ class Encoder:
         self.spelled = {c: "".join(spelled[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
         self.marks = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.words = Recent(self._word)
+        self.latin_words = Recent(lambda word: self._word(word if word.isascii() else word.translate(self.spelled)))
         self.chunks = Recent(lambda chunk: tuple(self.encode(chunk.decode("utf-8", "replace"))))
 
     def _word(self, word: str) -> tuple[int, ...]:
-        return tuple([self.vocabulary[t] for t in Transducer(self.merges).feed(word, True)])
+        return tuple([self.vocabulary[t] for t in Transducer(self.merges).word(word)])
 
     def _plain(self, text: str) -> list[int]:
         if self.latin and _LATIN.fullmatch(text):
-            words = self.latin.findall(text.lower())
-            if not text.isascii():
-                words = [word.translate(self.spelled) for word in words]
-        else:
-            words = [word for word, _ in self.cut(self.normalise(text))]
-        return [i for word in words for i in self.words[word]]
+            return list(chain.from_iterable(map(self.latin_words.__getitem__, self.latin.findall(text.lower()))))
+        return [i for word, _ in self.cut(self.normalise(text)) for i in self.words[word]]
 
     def encode(self, text: str) -> list[int]:
-        mark = self.marks.search(text)
-        if not mark:
-            return self._plain(text)
-        start, end = mark.span()
-        return [*(self._plain(text[:start]) if start else []), self.special[mark[0]], *self.encode(text[end:])]
+        ids, at = [], 0
+        for mark in self.marks.finditer(text):
+            if mark.start() > at:
+                ids += self._plain(text[at:mark.start()])
+            ids.append(self.special[mark[0]])
+            at = mark.end()
+        return ids + self._plain(text[at:]) if at < len(text) else ids
+
+    def whole(self, text: bytes) -> list[int]:
+        """The ids of a whole text."""
+        if self.latin and _LATIN.fullmatch(plain := text.decode("utf-8", "replace")):
+            return self.encode(plain)
+        return list(chain.from_iterable(map(self.chunks.__getitem__, text.split())))
 
 
 def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
@@ -272,7 +285,7 @@ def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFram
 
     def run(texts: list[bytes]) -> list[list]:
         encoder = once_per_worker(job, lambda: Encoder(shared.value))
-        return [[np.fromiter(chain.from_iterable(map(encoder.chunks.__getitem__, t.split())), np.int32) for t in texts]]
+        return [[np.array(encoder.whole(t), np.int32) for t in texts]]
 
     return with_results(docs, text_col, {"ids": "array<int>"}, run)
 
@@ -334,7 +347,7 @@ def round_trip(docs: DataFrame, definition: str, text_col: str = "text") -> Data
 
     def run(texts: list[bytes]) -> list[list]:
         encoder, decoder = once_per_worker(job, lambda: (Encoder(shared.value), Decoder(shared.value)))
-        ids = [list(chain.from_iterable(map(encoder.chunks.__getitem__, t.split()))) for t in texts]
+        ids = [encoder.whole(t) for t in texts]
         return [[np.array(x, np.int32) for x in ids], [decoder.decode(x) for x in ids]]
 
     return with_results(docs, text_col, {"ids": "array<int>", "decoded": "string"}, run)

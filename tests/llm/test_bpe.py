@@ -105,3 +105,13 @@ def test_whole_tables(spark, sf001, word_bpe):
     assert {(r.doc_id, *r.ids, r.decoded) for r in round_trip(docs.union(odd), definition()).collect()} == {
         (r.doc_id, *r.ids, r.decoded) for r in out.collect()}
     assert encode(docs.limit(0), definition()).count() == 0
+
+
+def test_long_runs_of_special_tokens_and_plain_latin_texts(word_bpe, spark):
+    encoder, library, decoder = word_bpe
+    many = "<|endoftext|>" * 100_000
+    for text in [many, "Tea<|endoftext|>for two\n\t<|startoftext|> é", "Ça va,\x0bl'été 2024?\r\n'S ÀÉ", "don't  \x1f x", "漢字 Tea's"]:
+        want = library.encode(text, add_special_tokens=False).ids
+        assert encoder.whole(text.encode()) == want, text[:40]
+    row = round_trip(spark.createDataFrame([(many,)], "text string"), definition()).first()
+    assert len(row.ids) == 100_000 and row.decoded == " ".join(["<|endoftext|>"] * 100_000)
