@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    bpe, embedding_dedup, line_dedup, mixing, neighbours, quality, simhash, token_counts, token_files, toxicity,
+    bpe, embedding_dedup, fill_in_middle, language, lexical_search, line_dedup, mixing, neighbours, quality, simhash,
+    token_counts, token_files, toxicity,
 )
 from starloom.runtime import new_run_dir
 
@@ -102,3 +103,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip(table(spark, data_dir, "documents").select("doc_id", "text"), definition).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest in wording to each benchmark item, to find leaked test questions."""
+    out = lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return out.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and reordered for fill-in-the-middle training, and digests of it and of the way back."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle.restore(fill_in_middle.rearrange(docs)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, by profiles of the labelled ones; a fifth of the documents stays out of training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    out = language.identify(docs.select("doc_id", "text"), language.train(docs.where(~held_out)))
+    return out.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
