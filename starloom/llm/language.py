@@ -96,7 +96,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
 
         def close(lang: str) -> pa.RecordBatch:
             found, counts = _added(*zip(*held.pop(lang)))
-            return pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found), pa.array(counts)],
+            return pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(counts)],
                                               names=["lang", "letters", "n"])
 
         for b in small(batches):
