@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starloom.operators.facts import build_fact
 from starloom.runtime import new_run_dir
 from starloom.sources import tables
-from starloom.sources.csv_exports import header_audit, parse_exports, typed_sources
+from starloom.sources.csv_exports import COMMON_NA_TOKENS, decimal_or_null, header_audit, parse_exports, typed_sources
+from starloom.sources.csv_scan import read_exports
 from starloom.sources.warehouse import stage
 
 
@@ -36,3 +37,16 @@ def csv_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     records.where(F.col("status") != "ok").write.parquet(os.path.join(root, "quarantine"))
     alloc, entries = typed_sources(records)
     return build_fact(alloc, entries)
+
+
+def entry_file_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Time entries of CSV exports of any size: record number and the eight values, hours as a number.
+
+    Records with a wrong field count go to a quarantine table in the shared
+    folder with their file and record number.
+    """
+    records = read_exports(spark, path, "time_entries", COMMON_NA_TOKENS)
+    bad = records.where(F.col("status") != "ok").select("file_id", "record_no", "status")
+    bad.write.parquet(os.path.join(new_run_dir(spark, "csv_quarantine"), "records"))
+    return records.where(F.col("status") == "ok").select(
+        "record_no", "client", "project", "name", "task", "date", decimal_or_null("hours").alias("hours"), "note", "billable")

@@ -13,30 +13,26 @@ Prints one line per table: name, rows built, rows failing, loaded.
 from __future__ import annotations
 
 import argparse
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.loads import load_star
 from starloom.plans.star import build_star
-from starloom.runtime import new_run_dir
 from starloom.sources import warehouse
-from starloom.sources.warehouse import stage
-from starloom.sources.csv_exports import COMMON_NA_TOKENS, parse_exports, read_export_files, typed_sources
+from starloom.sources.csv_exports import COMMON_NA_TOKENS, typed_sources
+from starloom.sources.csv_scan import read_exports
 
 
 def read_sources(spark: SparkSession, allocations_path: str, entries_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed allocations and time entries from CSV files, plus the rejected records.
 
-    Files are parsed once into a staged table in the shared folder, which
-    every later step reads.
+    Files may have any size: each is read and parsed once, by as many tasks as
+    it needs, into a staged table in the shared folder, which every later step reads.
     """
-    files = read_export_files(spark, allocations_path, "allocations").unionByName(
-        read_export_files(spark, entries_path, "time_entries")
+    records = read_exports(spark, allocations_path, "allocations", COMMON_NA_TOKENS).unionByName(
+        read_exports(spark, entries_path, "time_entries", COMMON_NA_TOKENS)
     )
-    staged = os.path.join(new_run_dir(spark, "csv_records"), "records")
-    records = stage(parse_exports(files, COMMON_NA_TOKENS), staged)
     alloc, entries = typed_sources(records)
     rejected = records.where(F.col("status") != "ok").select("file_id", "kind", "record_no", "status")
     return alloc, entries, rejected

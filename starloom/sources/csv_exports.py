@@ -101,6 +101,14 @@ def parse_exports(files: DataFrame, na_values: Sequence[str] = NA_TOKENS) -> Dat
         F.expr("slice(records, 2, greatest(size(records) - 1, 0))").alias("data"),
     )
     rec = parsed.select("file_id", "kind", "header", F.posexplode("data").alias("pos", "fields"))
+    return bind_fields(rec.withColumn("record_no", (F.col("pos") + 1).cast("int")), na_values)
+
+
+def bind_fields(records: DataFrame, na_values: Sequence[str] = NA_TOKENS) -> DataFrame:
+    """Field lists bound to the value columns by their file's header, as ``parse_exports`` returns them.
+
+    ``records`` has file_id, kind, record_no, and the arrays ``header`` and ``fields``.
+    """
     ok = F.size("fields") == F.size("header")
     cols = []
     for out, header_name in VALUE_COLUMNS:
@@ -108,8 +116,8 @@ def parse_exports(files: DataFrame, na_values: Sequence[str] = NA_TOKENS) -> Dat
         at = F.array_position("header", F.lit(header_name))
         value = F.when(ok & (at > 0) & F.col("kind").isin(kinds), F.try_element_at("fields", at.cast("int")))
         cols.append(_null_tokens(value, na_values).alias(out))
-    return rec.select(
-        "file_id", "kind", (F.col("pos") + 1).cast("int").alias("record_no"),
+    return records.select(
+        "file_id", "kind", "record_no",
         F.when(ok, "ok").otherwise("bad_field_count").alias("status"),
         *cols,
     )
