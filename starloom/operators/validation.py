@@ -81,17 +81,17 @@ def _any_null(cols: list[str]) -> Column:
     return cond
 
 
-def table_health(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row: rows, bad_rows (any required null) and nulls per required column.
-
-    Columns: ``rows``, ``bad_rows`` and ``nulls__<column>`` for each
-    required column present in ``df``.  A single aggregate job.
-    """
+def health_measures(df: DataFrame, spec: TableSpec) -> list[Column]:
+    """Aggregates ``rows``, ``bad_rows`` (any required null) and ``nulls__<column>`` per required column of ``df``."""
     present = set(df.columns)
     req = [c for c in spec.required if c in present]
     aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(_any_null(req)).alias("bad_rows")]
-    aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"nulls__{c}") for c in req]
-    return df.agg(*aggs)
+    return aggs + [F.count_if(F.col(f"`{c}`").isNull()).alias(f"nulls__{c}") for c in req]
+
+
+def table_health(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row with the ``health_measures`` of a table.  A single aggregate job."""
+    return df.agg(*health_measures(df, spec))
 
 
 def violations(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -12,16 +12,17 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.dates import iso_date
+from starloom.operators.additive import ADDITIVE_FACT, build_additive_fact
 from starloom.operators.changes import apply_changes, snapshot_by_id
 from starloom.operators.dimensions import build_dimension, merge_dimension
 from starloom.operators.facts import FACT_CLUSTER_COLUMNS, JOIN_KEYS, build_fact
 from starloom.operators.quality import clean_allocations, with_entry_reason
-from starloom.operators.validation import TableSpec, schema_problems, table_health, validate_bundle
+from starloom.operators.validation import TableSpec, health_measures, schema_problems, table_health, validate_bundle
 from starloom.plans.star import build_star
 from starloom.runtime import new_database_name, new_run_dir, staged
 from starloom.sources import tables, warehouse
@@ -84,27 +85,32 @@ def load_star(
     With ``write=False`` nothing is written whatever the checks find.
 
     Creates missing tables first (existing ones are left alone).  Partitioned
-    tables, the large ones, are staged in the shared folder, so that checks and
-    write don't both compute them.  The checks run as one aggregate per table
-    before any write; the writes then bind columns by name.  Returns one report
-    row per table.
+    tables, the large ones, are staged in the shared folder and checked by the
+    write that stages them, so that their rows are computed and read just once
+    before the load.  All others are checked in one job.  The writes then bind
+    columns by name.  Returns one report row per table.
     """
     spark = next(iter(built.values())).sparkSession
+    built, health = dict(built), {}
     if write:
-        built = {name: staged(df, name) if specs[name].partition_by else df for name, df in built.items()}
+        for name in [n for n in built if specs[n].partition_by]:
+            # The measures sit in the stage that writes, whose tasks count once however often they run.
+            seen = Observation()
+            built[name] = staged(built[name].observe(seen, *health_measures(built[name], specs[name])), name)
+            health[name] = seen.get
     warehouse.ensure_tables(spark, database, specs)
     schema_ok = all(not schema_problems(df, specs[name]) for name, df in built.items())
-    # All tables are checked in one job: one health row per table.
     checks = None
     for name, df in built.items():
-        h = table_health(df, specs[name]).select(F.lit(name).alias("table_name"), "rows", "bad_rows")
-        checks = h if checks is None else checks.unionByName(h)
-    health = {r["table_name"]: r for r in checks.collect()}
+        if name not in health:
+            h = table_health(df, specs[name]).select(F.lit(name).alias("table_name"), "rows", "bad_rows")
+            checks = h if checks is None else checks.unionByName(h)
+    health |= {r["table_name"]: r for r in checks.collect()} if checks is not None else {}
     ok = write and schema_ok and all(h["bad_rows"] == 0 for h in health.values())
     if ok:
         for name, df in built.items():
             warehouse.write_table(df, specs[name], database, mode)
-    rows = [(n, int(h["rows"]), int(h["bad_rows"]), ok) for n, h in health.items()]
+    rows = [(n, int(health[n]["rows"]), int(health[n]["bad_rows"]), ok) for n in built]
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
@@ -175,6 +181,15 @@ def fact_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def additive_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact that holds each entry once, by date, replacing what the table held."""
+    _, database = _workspace(spark, "additive_fact")
+    warehouse.ensure_tables(spark, database, {ADDITIVE_FACT.name: ADDITIVE_FACT})
+    fact = build_additive_fact(tables.allocations(spark, data_dir), tables.time_entries(spark, data_dir))
+    warehouse.write_table(fact, ADDITIVE_FACT, database, "overwrite")
+    return warehouse.read_stored(spark, database, ADDITIVE_FACT)
+
+
 def refresh_fact(
     allocations: DataFrame,
     base_entries: DataFrame,

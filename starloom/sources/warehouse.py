@@ -60,6 +60,9 @@ def write_table(df: DataFrame, spec: TableSpec, database: str, mode: str = "appe
     out = laid_out(spec.conform(df), spec)
     name = f"`{database}`.`{spec.name}`"
     if mode == "overwrite" and df.sparkSession.catalog.tableExists(name):
+        if df.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() == "dynamic":
+            # Such sessions only replace partitions that get rows; here the old ones go as well.
+            df.sparkSession.sql(f"TRUNCATE TABLE {name}")
         out.select(*df.sparkSession.table(name).columns).write.mode("overwrite").insertInto(name)
         return
     writer = out.write.mode(mode).format(file_format)

@@ -11,6 +11,7 @@ from starloom.sources import tables, warehouse
 from tests.compare import assert_same_rows, rows_of_spark
 
 JOBS = [
+    "additive_fact_load",
     "bad_rows_quarantine",
     "dimension_incremental_merge",
     "incremental_fact_refresh",

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from starloom.plans import audits, changes, loads, reports, sql, star
+from starloom.plans import audits, changes, invoices, loads, reports, sql, star
 from tests.compare import assert_same_rows
 
-MODULES = [star, reports, audits, changes, loads]
+MODULES = [star, reports, audits, changes, loads, invoices]
 JOBS = {name: getattr(m, name) for name in sql.names() for m in MODULES if hasattr(m, name)}
 
 
