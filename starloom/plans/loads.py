@@ -109,7 +109,7 @@ def load_star(
     ok = write and schema_ok and all(h["bad_rows"] == 0 for h in health.values())
     if ok:
         for name, df in built.items():
-            warehouse.write_table(df, specs[name], database, mode)
+            warehouse.write_table(df, specs[name], database, mode, ranges=bool(specs[name].partition_by))
     rows = [(n, int(health[n]["rows"]), int(health[n]["bad_rows"]), ok) for n in built]
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 

@@ -30,7 +30,7 @@ def ensure_tables(spark: SparkSession, database: str, specs: Mapping[str, TableS
         spark.sql(spec.ddl(database))
 
 
-def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
+def laid_out(df: DataFrame, spec: TableSpec, ranges: bool = False) -> DataFrame:
     """Rows arranged for the table's layout: partition, then cluster order.
 
     For partitioned tables the rows are rebalanced on the partition columns:
@@ -38,26 +38,33 @@ def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
     execution splits a partition that is too large (a hot day) over several
     tasks and merges small ones, without a sampling pass over the input.
     Each task then sorts its rows by partition and cluster columns.
+
+    With ``ranges``, a large day is cut by ranges of the cluster columns, so that
+    its files don't overlap and a reader of one project skips most of them.
+    That samples ``df`` first, which should therefore be cheap to read twice.
     """
     order = [*spec.partition_by, *spec.cluster_by]
     if not order:
         return df
-    if spec.partition_by:
+    if ranges:
+        df = df.repartitionByRange(*order)
+    elif spec.partition_by:
         df = df.hint("rebalance", *spec.partition_by)
     return df.sortWithinPartitions(*order)
 
 
 def write_table(df: DataFrame, spec: TableSpec, database: str, mode: str = "append",
-                file_format: str = "parquet") -> None:
+                file_format: str = "parquet", ranges: bool = False) -> None:
     """Write ``df`` into ``database.spec.name``, binding columns by name.
 
-    ``file_format`` must match the table's when it already exists.  Overwriting
-    replaces an existing table's contents and never drops the table, so that a
-    stop at any point leaves one that the next run can overwrite again.
+    ``file_format`` must match the table's when it already exists; for ``ranges``
+    see ``laid_out``.  Overwriting replaces an existing table's contents and never
+    drops the table, so that a stop at any point leaves one that the next run can
+    overwrite again.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
-    out = laid_out(spec.conform(df), spec)
+    out = laid_out(spec.conform(df), spec, ranges)
     name = f"`{database}`.`{spec.name}`"
     if mode == "overwrite" and df.sparkSession.catalog.tableExists(name):
         if df.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() == "dynamic":
