@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.arrow import WHITE_SPACE, as_bytes, column, small
+from starloom.runtime import bounded_broadcast, staged
 
 
 def _keys(text: bytes, min_chars: int) -> list[bytes | None]:
@@ -31,7 +32,9 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Only hashes leave the scan.  Each document gives a line once, so counting
     rows counts documents; counts are combined before the shuffle, and a line
-    that a third of all documents hold costs one row per task there.
+    that a third of all documents hold costs one row per task there.  Common lines
+    are staged, so that their holders are found by a join of its own: without a
+    shuffle if the lines are few enough to broadcast, else in one that can be split.
     """
     slim = docs.select(column(docs, id_col).alias("id"), column(docs, text_col).alias("text"))
     schema = T.StructType([slim.schema["id"], T.StructField("hi", T.LongType()), T.StructField("lo", T.LongType())])
@@ -48,6 +51,7 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = slim.mapInArrow(run, schema)
     common = lines.groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(
         F.col("n") >= min_docs)
+    common, _ = bounded_broadcast(staged(common.select("hi", "lo", "keeper"), "common-lines"))
     return lines.join(common, ["hi", "lo"]).where(~F.col("id").eqNullSafe(F.col("keeper"))).select("id", "hi", "lo")
 
 
