@@ -127,27 +127,25 @@ def version_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def late_changes(changes: DataFrame) -> DataFrame:
-    """Changes delivered after a newer change of the same entry.
+    """Changes delivered after a newer change of the same entry, and after how many.
 
     A change is late when some change of the same entry has a smaller
-    change_id (delivered earlier) and a later changed_at.  A running maximum
-    over delivery order finds the late changes without any pairing; only
-    those are then matched against the earlier deliveries of their entry to
-    count the newer changes, so the join emits exactly the counted pairs.
+    change_id (delivered earlier) and a later changed_at.  These are counted as
+    inversions: an entry's deliveries are halved again and again, and each change
+    of a later half counts the newer ones of the half before it in one ordered
+    pass.  An entry with n changes costs n log n rows, however many are inverted.
     """
     from pyspark.sql import Window
 
-    c = distinct_changes(changes.select("change_id", ID, "changed_at", "op"))
-    earlier = Window.partitionBy(ID).orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("__max_before", F.max("changed_at").over(earlier))
-    late = c.where(F.col("__max_before") > F.col("changed_at")).select("change_id", ID, "changed_at", "op")
-    d = c.select(F.col(ID).alias("__d_id"), F.col("change_id").alias("__d_change"),
-                 F.col("changed_at").alias("__d_at"))
-    pairs = late.join(
-        d,
-        (F.col(ID) == F.col("__d_id")) & (F.col("__d_change") < F.col("change_id"))
-        & (F.col("__d_at") > F.col("changed_at")),
-    )
-    return pairs.groupBy("change_id", ID, "changed_at", "op").agg(
-        F.count(F.lit(1)).alias("newer_changes")
-    )
+    delivered = Window.partitionBy(ID).orderBy("change_id")
+    c = distinct_changes(changes.select("change_id", ID, "changed_at", "op")).select(
+        "*", (F.row_number().over(delivered) - 1).alias("__place"), F.count(F.lit(1)).over(Window.partitionBy(ID)).alias("__n"))
+    # Two places part at the highest bit in which they differ: there they are in neighbouring halves.
+    halved = c.where("__n > 1").withColumn("__bit", F.explode(F.expr("sequence(0, length(bin(__n - 1)) - 1)"))).select(
+        "change_id", ID, "changed_at", "op", "__bit", F.expr("shiftright(__place, __bit + 1)").alias("__pair"),
+        F.expr("shiftright(__place, __bit) & 1").alias("__later"))
+    # Of changes made at the same time, those of the later half come first and so count none of the others.
+    newest = Window.partitionBy(ID, "__bit", "__pair").orderBy(F.desc("changed_at"), F.desc("__later")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    counted = halved.withColumn("__newer", F.sum(1 - F.col("__later")).over(newest)).where("__later = 1 and __newer > 0")
+    return counted.groupBy("change_id", ID, "changed_at", "op").agg(F.sum("__newer").alias("newer_changes"))
