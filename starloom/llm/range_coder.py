@@ -5,10 +5,11 @@ so all blocks of a pack are coded side by side: each step handles one id of
 every block with array operations.
 
 For the next id there are three predictions: what last followed the two ids
-before it (order 2), what last followed the one before it (order 1), and the
-frequencies of ids in the pack (order 0).  How much the first two count depends
-on how often predictions as sure as these came true in this block.  The mixed
-chances divide the coder's range.
+before it (order 2), what last followed the one before it (order 1), and how
+often the block had ids of about this size (order 0), which tells much, since
+vocabularies list frequent tokens first.  How much the first two count depends on
+how often predictions as sure as these came true in this block.  The mixed
+chances divide the coder's range.  All of them start afresh in each block.
 """
 
 from __future__ import annotations
@@ -17,20 +18,24 @@ import zlib
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 BLOCK = 2048
 _SLOTS = 1024  # a power of two
-_SCALE = 18  # order-0 frequencies add up to 2 ** _SCALE, which exceeds the size of any vocabulary by far
+#: Ids are below this; order 0 tells 16 sizes apart, the first up to 31, each other twice as wide as those before.
+_LIMIT = 1 << 20
+_SIZE = np.array([i.bit_length() for i in range(_LIMIT >> 5)], np.int64)
+_FIRST = np.array([0, *(32 << i for i in range(15))], np.int64)
+_WIDTH = np.array([5, *range(5, 20)], np.uint64)  # bits that tell the ids of a size apart
+#: Ends of the sizes' shares of 65,536 if every id so far had one size; no share falls to zero.
+_PULL = np.array([[48 * (i + 1) + (65536 - 48 * 16 if i >= size else 0) for size in range(16)] for i in range(16)], np.int32)
 _LOW, _WORD = np.uint64(1 << 32), np.uint64(16)
 _U = np.uint64
 
 
 class Pack(NamedTuple):
-    """Coded ids: the vocabulary in use with its frequencies, then length, checksum and bytes of each block."""
+    """Coded ids: their number, then length, checksum and bytes of each block."""
 
     n_ids: int
-    table: bytes
     sizes: list[int]
     checksums: list[int]
     payload: bytes
@@ -68,31 +73,46 @@ class _Contexts:
         self.last = [ids, self.last[0]]
 
 
-def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """Shares of 2 ** _SCALE, none of them zero."""
-    share = 1 + counts * ((1 << _SCALE) - len(counts)) // counts.sum()
-    share[counts.argmax()] += (1 << _SCALE) - share.sum()
-    return share
+class _Sizes:
+    """Order 0: each block's shares of ids by size, as their ends in 65,536; a row has one size's ends in all blocks."""
+
+    def __init__(self, lanes: int):
+        self.lanes, self.ends = lanes, np.repeat(np.arange(1, 17, dtype=np.int32) * 4096, lanes).reshape(16, lanes)
+
+    def share(self, lane: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, ends = size * self.lanes + lane, self.ends.ravel()
+        return np.where(size > 0, ends.take(at - self.lanes, mode="wrap"), 0).astype(np.uint64), ends.take(at).astype(np.uint64)
+
+    def find(self, place: np.ndarray) -> np.ndarray:
+        """The size that has each block's place in 65,536."""
+        return (self.ends <= place).sum(0)
+
+    def learn(self, ids: np.ndarray) -> None:
+        self.ends += (_PULL.take(_SIZE.take(ids >> 5), 1) - self.ends) >> 5
 
 
 def compress(ids: np.ndarray, block: int = BLOCK) -> Pack:
+    """Ids below 2 ** 20 as a pack."""
     n = len(ids)
     if not n:
-        return Pack(0, b"", [], [], b"")
+        return Pack(0, [], [], b"")
+    if ids.max() >= _LIMIT:
+        raise ValueError(f"ids must be below {_LIMIT}")
     lanes = -(-n // block)
-    place, used = pd.factorize(ids, sort=True)
-    counts = np.bincount(place)
-    if len(used) >= 1 << _SCALE:
-        raise ValueError(f"a pack can hold {1 << _SCALE} different ids")
-    share = _frequencies(counts)
-    start = (np.cumsum(share) - share).astype(np.uint64)
     grid = np.zeros(lanes * block, np.int64)
-    grid[:n] = place
+    grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, block).T)
-    size_of = share.astype(np.uint64)
-    contexts, lane = _Contexts(lanes), np.arange(lanes)
+    contexts, sizes, lane = _Contexts(lanes), _Sizes(lanes), np.arange(lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 48) - 1, np.uint64)
-    words, filled = np.zeros((2 * min(block, n) + 8, lanes), np.uint32), np.zeros(lanes, np.int64)
+    words, filled = np.zeros((3 * min(block, n) + 8, lanes), np.uint32), np.zeros(lanes, np.int64)
+
+    def settle() -> None:
+        while len(short := np.flatnonzero(width < _LOW)):
+            words[filled[short], short] = low[short] >> _U(32)  # 17 bits: a carry is settled at the end
+            filled[short] += 1
+            low[short] = (low[short] & _U(0xFFFFFFFF)) << _WORD
+            width[short] <<= _WORD
+
     for now in grid[:min(block, n)]:
         two, one, end2, end1 = contexts.predict()
         hit2 = now == two
@@ -100,16 +120,21 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> Pack:
         begin = np.where(hit2, 0, np.where(hit1, end2, end1)).astype(np.uint64)
         end = np.where(hit2, end2, np.where(hit1, end1, 65536)).astype(np.uint64)
         unit = width >> _WORD
-        low, width = low + unit * begin, unit * (end - begin)
-        fine = width >> _U(_SCALE)
-        new = ~(hit2 | hit1)
-        low, width = np.where(new, low + fine * start[now], low), np.where(new, fine * size_of[now], width)
-        while len(short := np.flatnonzero(width < _LOW)):
-            words[filled[short], lane[short]] = low[short] >> _U(32)  # 17 bits: a carry is settled at the end
-            filled[short] += 1
-            low[short] = (low[short] & _U(0xFFFFFFFF)) << _WORD
-            width[short] <<= _WORD
+        low += unit * begin
+        width = unit * (end - begin)
+        settle()
+        new = np.flatnonzero(~(hit2 | hit1))
+        if len(new):
+            id_new = now[new]
+            size = _SIZE[id_new >> 5]
+            begin, end = sizes.share(new, size)
+            unit = width[new] >> _WORD
+            each = unit * (end - begin) >> _WIDTH[size]
+            low[new] += unit * begin + each * (id_new - _FIRST[size]).astype(np.uint64)
+            width[new] = each
+            settle()
         contexts.learn(now, (one, two))
+        sizes.learn(now)
     for shift in (32, 16, 0):
         words[filled, lane] = (low >> _U(shift)) & _U(0x1FFFF if shift == 32 else 0xFFFF)
         filled += 1
@@ -118,8 +143,7 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> Pack:
     cells = (words & 0xFFFF).astype("<u2").T
     payload = cells[np.arange(cells.shape[1]) < filled[:, None]].tobytes()
     raw = ids.astype("<u4")
-    return Pack(n, zlib.compress(np.concatenate([used, share]).astype("<u4").tobytes()), (2 * filled).tolist(),
-                [zlib.crc32(raw[i:i + block]) for i in range(0, n, block)], payload)
+    return Pack(n, (2 * filled).tolist(), [zlib.crc32(raw[i:i + block]) for i in range(0, n, block)], payload)
 
 
 def decompress(pack: Pack, block: int = BLOCK) -> np.ndarray:
@@ -127,19 +151,23 @@ def decompress(pack: Pack, block: int = BLOCK) -> np.ndarray:
     n, lanes = pack.n_ids, len(pack.sizes)
     if not n:
         return np.empty(0, np.uint32)
-    used, share = np.frombuffer(zlib.decompress(pack.table), "<u4").astype(np.int64).reshape(2, -1)
-    start, size_of = (np.cumsum(share) - share).astype(np.uint64), share.astype(np.uint64)
-    symbol = np.repeat(np.arange(len(used)), share)
     filled = np.array(pack.sizes) // 2
     if 2 * filled.sum() != len(pack.payload):
         raise ValueError("the payload has another length than its blocks")
     words = np.concatenate([np.frombuffer(pack.payload, "<u2").astype(np.uint64), np.zeros(4, np.uint64)])
     at = np.cumsum(filled) - filled
-    last = len(words) - 1
-    code = (words[at] << _U(32)) | (words[np.minimum(at + 1, last)] << _WORD) | words[np.minimum(at + 2, last)]
+    last_word = len(words) - 1
+    code = (words[at] << _U(32)) | (words[np.minimum(at + 1, last_word)] << _WORD) | words[np.minimum(at + 2, last_word)]
     at = at + 3
-    width, contexts = np.full(lanes, (1 << 48) - 1, np.uint64), _Contexts(lanes)
+    width, contexts, sizes = np.full(lanes, (1 << 48) - 1, np.uint64), _Contexts(lanes), _Sizes(lanes)
     grid = np.zeros((block, lanes), np.int64)
+
+    def settle() -> None:
+        while len(short := np.flatnonzero(width < _LOW)):
+            code[short] = (code[short] << _WORD) | words[np.minimum(at[short], last_word)]
+            width[short] <<= _WORD
+            at[short] += 1
+
     for i in range(min(block, n)):
         two, one, end2, end1 = contexts.predict()
         unit = width >> _WORD
@@ -147,18 +175,26 @@ def decompress(pack: Pack, block: int = BLOCK) -> np.ndarray:
         hit2, known = seen < end2, seen < end1
         begin = np.where(hit2, 0, np.where(known, end2, end1)).astype(np.uint64)
         end = np.where(hit2, end2, np.where(known, end1, 65536)).astype(np.uint64)
-        code, width = code - unit * begin, unit * (end - begin)
-        fine = np.maximum(width >> _U(_SCALE), _U(1))
-        now = symbol[np.minimum(code // fine, _U((1 << _SCALE) - 1)).astype(np.int64)]
-        code, width = np.where(known, code, code - fine * start[now]), np.where(known, width, fine * size_of[now])
-        now = np.where(hit2, two, np.where(known, one, now))
-        while len(short := np.flatnonzero(width < _LOW)):
-            code[short] = (code[short] << _WORD) | words[np.minimum(at[short], last)]
-            width[short] <<= _WORD
-            at[short] += 1
+        code -= unit * begin
+        width = unit * (end - begin)
+        settle()
+        now = np.where(hit2, two, one)
+        new = np.flatnonzero(~known)
+        if len(new):
+            unit = width >> _WORD
+            size = sizes.find(np.minimum(code // unit, _U(65535)).astype(np.int32))[new]
+            unit = unit[new]
+            begin, end = sizes.share(new, size)
+            each = unit * (end - begin) >> _WIDTH[size]
+            rest = code[new] - unit * begin
+            value = np.minimum(rest // each, (_U(1) << _WIDTH[size]) - _U(1))  # the bound is for damaged blocks
+            code[new], width[new] = rest - each * value, each
+            now[new] = _FIRST[size] + value.astype(np.int64)
+            settle()
         grid[i] = now
         contexts.learn(now, (one, two))
-    ids = used[grid.T.ravel()[:n]].astype("<u4")
+        sizes.learn(now)
+    ids = grid.T.ravel()[:n].astype("<u4")
     for k, want in enumerate(pack.checksums):
         if zlib.crc32(ids[k * block:(k + 1) * block]) != want:
             raise ValueError(f"block {k} is damaged")

@@ -25,7 +25,7 @@ REMEMBERED = 500_000
 _GROUP = 2_000_000
 #: Chunks in one call's text.
 _ROW = 20
-_PACK = ("part int, seq int, before long, docs array<struct<id:{id},n:long>>, n_ids long, table binary, "
+_PACK = ("part int, seq int, before long, docs array<struct<id:{id},n:long>>, n_ids long, "
          "sizes array<int>, checksums array<long>, payload binary")
 
 
@@ -111,7 +111,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
             pack = compress(np.concatenate(held))
             return pa.RecordBatch.from_pylist([{
                 "part": part, "seq": seq, "before": before, "docs": [{"id": i, "n": len(x)} for i, x in zip(names, held)],
-                "n_ids": pack.n_ids, "table": pack.table, "sizes": pack.sizes, "checksums": pack.checksums,
+                "n_ids": pack.n_ids, "sizes": pack.sizes, "checksums": pack.checksums,
                 "payload": pack.payload}], to_arrow_schema(schema))
 
         for b in batches:
