@@ -102,7 +102,7 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> Pack:
     grid = np.zeros(lanes * block, np.int64)
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, block).T)
-    contexts, sizes, lane = _Contexts(lanes), _Sizes(lanes), np.arange(lanes)
+    contexts, order0, lane = _Contexts(lanes), _Sizes(lanes), np.arange(lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 48) - 1, np.uint64)
     words, filled = np.zeros((3 * min(block, n) + 8, lanes), np.uint32), np.zeros(lanes, np.int64)
 
@@ -127,14 +127,14 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> Pack:
         if len(new):
             id_new = now[new]
             size = _SIZE[id_new >> 5]
-            begin, end = sizes.share(new, size)
+            begin, end = order0.share(new, size)
             unit = width[new] >> _WORD
             each = unit * (end - begin) >> _WIDTH[size]
             low[new] += unit * begin + each * (id_new - _FIRST[size]).astype(np.uint64)
             width[new] = each
             settle()
         contexts.learn(now, (one, two))
-        sizes.learn(now)
+        order0.learn(now)
     for shift in (32, 16, 0):
         words[filled, lane] = (low >> _U(shift)) & _U(0x1FFFF if shift == 32 else 0xFFFF)
         filled += 1
@@ -142,8 +142,15 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> Pack:
         words[i - 1] += words[i] >> 16
     cells = (words & 0xFFFF).astype("<u2").T
     payload = cells[np.arange(cells.shape[1]) < filled[:, None]].tobytes()
-    raw = ids.astype("<u4")
-    return Pack(n, (2 * filled).tolist(), [zlib.crc32(raw[i:i + block]) for i in range(0, n, block)], payload)
+    sizes = (2 * filled).tolist()
+    return Pack(n, sizes, _checksums(ids.astype("<u4"), sizes, payload, block), payload)
+
+
+def _checksums(ids: np.ndarray, sizes: list[int], payload: bytes, block: int) -> list[int]:
+    """Per block, of its bytes and its ids, so that no damage stays unseen."""
+    ends = np.cumsum(sizes).tolist()
+    return [zlib.crc32(ids[k * block:(k + 1) * block], zlib.crc32(payload[end - size:end]))
+            for k, (end, size) in enumerate(zip(ends, sizes))]
 
 
 def decompress(pack: Pack, block: int = BLOCK) -> np.ndarray:
@@ -159,7 +166,7 @@ def decompress(pack: Pack, block: int = BLOCK) -> np.ndarray:
     last_word = len(words) - 1
     code = (words[at] << _U(32)) | (words[np.minimum(at + 1, last_word)] << _WORD) | words[np.minimum(at + 2, last_word)]
     at = at + 3
-    width, contexts, sizes = np.full(lanes, (1 << 48) - 1, np.uint64), _Contexts(lanes), _Sizes(lanes)
+    width, contexts, order0 = np.full(lanes, (1 << 48) - 1, np.uint64), _Contexts(lanes), _Sizes(lanes)
     grid = np.zeros((block, lanes), np.int64)
 
     def settle() -> None:
@@ -182,9 +189,9 @@ def decompress(pack: Pack, block: int = BLOCK) -> np.ndarray:
         new = np.flatnonzero(~known)
         if len(new):
             unit = width >> _WORD
-            size = sizes.find(np.minimum(code // unit, _U(65535)).astype(np.int32))[new]
+            size = order0.find(np.minimum(code // unit, _U(65535)).astype(np.int32))[new]
             unit = unit[new]
-            begin, end = sizes.share(new, size)
+            begin, end = order0.share(new, size)
             each = unit * (end - begin) >> _WIDTH[size]
             rest = code[new] - unit * begin
             value = np.minimum(rest // each, (_U(1) << _WIDTH[size]) - _U(1))  # the bound is for damaged blocks
@@ -193,9 +200,9 @@ def decompress(pack: Pack, block: int = BLOCK) -> np.ndarray:
             settle()
         grid[i] = now
         contexts.learn(now, (one, two))
-        sizes.learn(now)
+        order0.learn(now)
     ids = grid.T.ravel()[:n].astype("<u4")
-    for k, want in enumerate(pack.checksums):
-        if zlib.crc32(ids[k * block:(k + 1) * block]) != want:
+    for k, (want, found) in enumerate(zip(pack.checksums, _checksums(ids, pack.sizes, pack.payload, block))):
+        if want != found:
             raise ValueError(f"block {k} is damaged")
     return ids
