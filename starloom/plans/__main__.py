@@ -15,7 +15,8 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ["star", "reports", "audits", "changes", "loads", "exports", "estimates", "models"]
+MODULES = ["star", "reports", "audits", "changes", "loads", "exports", "estimates", "models", "csv_loads",
+           "conformed", "invoices"]
 
 
 def jobs() -> dict:
