@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.vectors import matrix, unit, usable
-from starloom.runtime import staged
+from starloom.runtime import bounded_broadcast, staged
 
 #: Vectors of one graph, about.
-SHARD_ROWS = 4096
+SHARD_ROWS = 16_384
 #: Edges that leave a vertex, at most.
 DEGREE = 32
 #: Vertices kept while a search walks the graph: when it is built, and when it is asked.
 BUILD_WIDTH, SEARCH_WIDTH = 48, 96
 #: How much nearer than the new edge a kept one must bring us to make it needless.
 RELAX = 1.2
-QUERY_ROWS = 4096
 _BATCH, _EXPAND = 512, 4
 
 
@@ -135,50 +136,77 @@ def build_index(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
         "neighbour-graphs")
 
 
+class _Graph:
+    """One graph of the index, ready to be searched."""
+
+    def __init__(self, rows: list[pa.RecordBatch]):
+        table = pa.Table.from_batches(rows)
+        self.exact = unit(matrix(table["vector"]))
+        self.vectors, self.ids = self.exact.astype(np.float32), table["ids"].to_pylist()
+        edges = matrix(table["edges"])
+        self.edges = np.vstack([edges, np.full((1, edges.shape[1]), len(table))])
+        self.entry = table["entry"][0].as_py()
+
+    def nearest(self, names: np.ndarray, points: np.ndarray, k: int, width: int) -> pa.RecordBatch:
+        """The ``k`` nearest found for each point; ``names`` are the ids that must not be their own neighbours."""
+        asked, found, scores = [], [], []
+        met = beam_search(self.vectors, self.edges, self.entry, points.astype(np.float32), width)
+        for name, point, places in zip(names.tolist(), points, met):
+            places = places[places >= 0][:2 * k + 2]
+            cosines = np.minimum(self.exact[places] @ point, 1.0).tolist()
+            best = sorted((-s, v) for s, p in zip(cosines, places) for v in self.ids[p] if v != name)[:k]
+            asked += [name] * len(best)
+            found += [v for _, v in best]
+            scores += [-s for s, _ in best]
+        return pa.RecordBatch.from_arrays([pa.array(asked, pa.int64()), pa.array(found, pa.int64()),
+                                           pa.array(scores, pa.float64())], names=["query_id", "vec_id", "score"])
+
+
+def _answers(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Answers to the queries that follow each graph's rows; holds one graph and one batch of queries at a time."""
+    at, held, graph = None, [], None
+    for batch in batches:
+        keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("d", "shard", "asks")])
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            part, place = batch.slice(start, end - start), tuple(keys[start, :2])
+            if place != at:
+                at, held, graph = place, [], None
+            if not keys[start, 2]:
+                held.append(part)
+                continue
+            if held:
+                held, graph = [], _Graph(held)
+            for i in range(0, len(part) if graph else 0, _BATCH):
+                some = part.slice(i, _BATCH)
+                yield graph.nearest(some.column("place").to_numpy(), unit(matrix(some.column("vector"))), k, width)
+
+
 def search(index: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5,
            width: int = SEARCH_WIDTH) -> DataFrame:
     """The ``k`` nearest found for each query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Nearness is the cosine in double precision, ties go to the smaller id, and
-    an id is never its own neighbour.  Blocks of queries meet every graph for
-    vectors of their length; each meeting returns ``k`` rows a query, and the
-    best over all graphs remain.  ``index`` must hold more than ``k`` copies.
+    an id is never its own neighbour.  Each graph travels to one task, however
+    many queries there are; behind it come all queries of its vector length, in
+    batches.  A graph returns ``k`` rows a query, and the best over all graphs
+    remain.  ``index`` must hold more than ``k`` copies.
 
     Queries whose id is null or whose vector cannot be compared get no rows;
     those that repeat an id are searched once per distinct id, by one of its
     vectors.  Where fewer than ``k`` others exist, fewer rows come back.
     """
     asked = usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
-    asked = staged(asked.withColumn("d", F.size("vector")), "queries")
-    blocks = -(-asked.count() // QUERY_ROWS) or 1
-    shards = index.select(F.col("d").alias("length"), F.col("shard").alias("to")).distinct()
-    left = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).join(
-        shards, F.col("d") == F.col("length")).select("length", "to", F.col("block").alias("part"), "id", "vector")
-
-    def ask(graph: pa.Table, wanted: pa.Table) -> pa.Table:
-        out = {"query_id": [], "vec_id": [], "score": []}
-        if len(graph) and len(wanted):
-            graph = graph.sort_by("place")
-            exact, n = unit(matrix(graph["vector"])), len(graph)
-            edges = np.vstack([matrix(graph["edges"]), np.full((1, len(graph["edges"][0])), n)])
-            vectors, ids = exact.astype(np.float32), graph["ids"].to_pylist()
-            names, points = wanted["id"].to_numpy(), unit(matrix(wanted["vector"]))
-            for i in range(0, len(names), _BATCH):
-                part = points[i:i + _BATCH]
-                met = beam_search(vectors, edges, int(graph["entry"][0].as_py()), part.astype(np.float32), width)
-                for name, point, places in zip(names[i:i + _BATCH].tolist(), part, met):
-                    places = places[places >= 0][:2 * k + 2]
-                    scores = np.minimum(exact[places] @ point, 1.0).tolist()
-                    best = sorted((-s, v) for s, p in zip(scores, places) for v in ids[p] if v != name)[:k]
-                    out["query_id"] += [name] * len(best)
-                    out["vec_id"] += [v for _, v in best]
-                    out["score"] += [-s for s, _ in best]
-        return pa.table({"query_id": pa.array(out["query_id"], pa.int64()), "vec_id": pa.array(out["vec_id"], pa.int64()),
-                         "score": pa.array(out["score"], pa.float64())})
-
-    met = left.groupBy("d", "shard", "block").cogroup(right.groupBy("length", "to", "part")).applyInArrow(
-        ask, "query_id long, vec_id long, score double")
+    # One row per length of vector, with the number of its graphs.
+    graphs, _ = bounded_broadcast(index.groupBy("d").agg(F.max("shard").alias("last")))
+    asked = asked.withColumn("d", F.size("vector")).join(graphs, "d").select(
+        "d", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("shard"), F.lit(True).alias("asks"),
+        F.col("id").alias("place"), "vector")
+    rows = index.withColumn("asks", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+    met = rows.repartition("d", "shard").sortWithinPartitions("d", "shard", "asks", "place").mapInArrow(
+        lambda batches: _answers(batches, k, width), "query_id long, vec_id long, score double")
     met = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

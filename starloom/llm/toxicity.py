@@ -95,7 +95,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         for b in batches:
             texts += as_bytes(b.column(0))
             labels += b.column(1).to_pylist()
-        weights, start = fit(texts, np.array(labels))
+        order = sorted(range(len(texts)), key=lambda i: (texts[i], labels[i]))  # the same model however rows arrive
+        weights, start = fit([texts[i] for i in order], np.array([labels[i] for i in order]))
         yield pa.RecordBatch.from_arrays([pa.array([*weights, None], pa.binary()),
                                           pa.array([*weights.values(), start])], names=["word", "weight"])
 

@@ -20,9 +20,10 @@ def test_recall_over_a_whole_table_is_at_least_nine_tenths(spark, data_root):
     rows = df.select("vec_id", "embedding").collect()
     ids = [r.vec_id for r in rows]
     want = exact(ids, [r.embedding for r in rows], [i for i in ids if i % 50 == 0], 5)
-    got = search(build_index(df, shard_rows=1000), df.where("vec_id % 50 = 0")).collect()
-    assert sum(r.vec_id in want[r.query_id] for r in got) >= 0.9 * 5 * len(want)
-    assert len(got) == 5 * len(want)
+    for options in ({}, {"shard_rows": 1000}):
+        got = search(build_index(df, **options), df.where("vec_id % 50 = 0")).collect()
+        assert sum(r.vec_id in want[r.query_id] for r in got) >= 0.9 * 5 * len(want)
+        assert len(got) == 5 * len(want)
 
 
 def test_copies_odd_vectors_and_few_candidates(spark):
