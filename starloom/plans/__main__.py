@@ -16,7 +16,7 @@ import importlib
 import inspect
 
 MODULES = ["star", "reports", "audits", "changes", "loads", "exports", "estimates", "models", "csv_loads",
-           "conformed", "invoices", "outlook"]
+           "conformed", "invoices", "outlook", "publishing"]
 
 
 def jobs() -> dict:
