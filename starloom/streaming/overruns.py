@@ -68,4 +68,4 @@ def overrun_alerts_to_sink(stream: DataFrame, allocations: DataFrame, sink: str,
         "total double, alerted boolean", "append", GroupStateTimeout.NoTimeout)
     out = alerts.select(*JOIN_KEYS, "entry_id", F.timestamp_micros("at").alias("logged_at"), "logged_hours", "planned_hours")
     w = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", sink)
-    return _finish(_run(w, trigger_once), trigger_once)
+    return _finish(_run(stream.sparkSession, w, trigger_once), trigger_once)
