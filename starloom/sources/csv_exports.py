@@ -4,7 +4,8 @@ Each export file arrives as one row (``file_id``, ``kind``, ``body``).
 Splitting a body into records is the only step done in Python: a small
 Arrow-batched helper runs the standard ``csv`` reader over each body, since
 quoted fields may hold commas, doubled quotes and line breaks that plain
-string splitting would cut.  Everything else — binding values to columns
+string splitting would cut.  It splits one file at a time and passes its
+records on in small batches.  Everything else — binding values to columns
 by header name, missing-value tokens, field-count checks, typing — is
 Spark expressions over the record arrays.  Files are independent, so the
 work spreads over as many tasks as there are files.
@@ -16,12 +17,12 @@ import csv
 import io
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import types as T
 
 BOM = "﻿"
 
@@ -71,15 +72,46 @@ def _records(body: str | None) -> list[list[str]] | None:
     return rows
 
 
-def _records_batch(bodies: pd.Series) -> pd.Series:
+#: Records that a task holds in split form at a time, beside the file it is at.
+BATCH_RECORDS = 5_000
+
+
+def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[str]] | None]]:
+    """Each file (a batch of one row, its body last) with its CSV records, header first; one file is split at a time."""
     csv.field_size_limit(sys.maxsize)
-    return bodies.map(_records, na_action="ignore")
+    for b in batches:
+        for i in range(b.num_rows):
+            yield b.slice(i, 1), _records(b.column(b.num_columns - 1)[i].as_py())
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each data record: the file's columns without its body, the header, the record's number and its fields."""
+    texts = pa.list_(pa.string())
+    for file, records in _bodies(batches):
+        for i in range(1, len(records or []), BATCH_RECORDS):
+            part = records[i : i + BATCH_RECORDS]
+            same = pa.array([0] * len(part))
+            yield pa.RecordBatch.from_arrays(
+                [*[c.take(same) for c in file.columns[:-1]], pa.array([records[0]], texts).take(same),
+                 pa.array(range(i, i + len(part)), pa.int32()), pa.array(part, texts)],
+                names=[*file.schema.names[:-1], "header", "record_no", "fields"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each file: its columns without its body, the header, and the numbers of records and of bad ones."""
+    for file, records in _bodies(batches):
+        header, *data = records or [[]]
+        n = None if records is None else len(data)
+        bad = None if records is None else sum(len(r) != len(header) for r in data)
+        yield pa.RecordBatch.from_arrays(
+            [*file.columns[:-1], pa.array([header], pa.list_(pa.string())), pa.array([n], pa.int64()), pa.array([bad], pa.int64())],
+            names=[*file.schema.names[:-1], "header", "records", "bad_records"])
 
 
-def split_records(body: Column | str) -> Column:
-    """``array<array<string>>``: the CSV records of each body, header first."""
-    udf = pandas_udf(_records_batch, "array<array<string>>")
-    return udf(F.col(body) if isinstance(body, str) else body)
+def _split(files: DataFrame, how: Callable, found: str) -> DataFrame:
+    """``files``, whose last column is the body, through ``how``, which puts the columns ``found`` in the body's place."""
+    kept = T.StructType(files.schema.fields[:-1])
+    return files.mapInArrow(how, T.StructType([*kept, *T._parse_datatype_string(found)]))
 
 
 def _null_tokens(c: Column, na_values: Sequence[str]) -> Column:
@@ -94,14 +126,9 @@ def parse_exports(files: DataFrame, na_values: Sequence[str] = NA_TOKENS) -> Dat
     (null for missing-value tokens, for columns the file's kind lacks and
     for every value of a bad record).
     """
-    parsed = files.select("file_id", "kind", split_records("body").alias("records"))
-    parsed = parsed.select(
-        "file_id", "kind",
-        F.element_at("records", 1).alias("header"),
-        F.expr("slice(records, 2, greatest(size(records) - 1, 0))").alias("data"),
-    )
-    rec = parsed.select("file_id", "kind", "header", F.posexplode("data").alias("pos", "fields"))
-    return bind_fields(rec.withColumn("record_no", (F.col("pos") + 1).cast("int")), na_values)
+    records = _split(files.select("file_id", "kind", "body"), _one_by_one,
+                     "header array<string>, record_no int, fields array<string>")
+    return bind_fields(records, na_values)
 
 
 def bind_fields(records: DataFrame, na_values: Sequence[str] = NA_TOKENS) -> DataFrame:
@@ -126,26 +153,21 @@ def bind_fields(records: DataFrame, na_values: Sequence[str] = NA_TOKENS) -> Dat
 def header_audit(files: DataFrame) -> DataFrame:
     """Per file: byte-order mark, header names, standard header, line ends, record health.
 
-    Computed from each file's record array, so it needs no shuffle.
+    Files are counted one by one where they are read, so it needs no shuffle.
     """
-    parsed = files.select(
-        "file_id", "kind", F.col("body").startswith(BOM).alias("has_bom"),
-        split_records("body").alias("__records"), "body",
-    )
-    standard = F.when(F.col("kind") == "allocations", F.array(*map(F.lit, STANDARD_HEADERS["allocations"]))) \
-        .when(F.col("kind") == "time_entries", F.array(*map(F.lit, STANDARD_HEADERS["time_entries"])))
-    header = F.coalesce(F.element_at("__records", 1), F.array().cast("array<string>"))
-    data = F.expr("slice(__records, 2, greatest(size(__records) - 1, 0))")
     first_lf = F.instr("body", "\n")
     crlf = (first_lf > 1) & (F.substring("body", first_lf - 1, 1) == "\r")
+    parsed = _split(files.select("file_id", "kind", F.coalesce(crlf, F.lit(False)).alias("crlf"),
+                                 F.col("body").startswith(BOM).alias("has_bom"), "body"),
+                    _counted, "header array<string>, records long, bad_records long")
+    standard = F.when(F.col("kind") == "allocations", F.array(*map(F.lit, STANDARD_HEADERS["allocations"]))) \
+        .when(F.col("kind") == "time_entries", F.array(*map(F.lit, STANDARD_HEADERS["time_entries"])))
     return parsed.select(
         "file_id", "kind", "has_bom",
-        header.alias("columns"),
-        F.coalesce(header == standard, F.lit(False)).alias("standard"),
-        F.filter(header, lambda c: ~F.coalesce(F.array_contains(standard, c), F.lit(False))).alias("extra_columns"),
-        F.coalesce(crlf, F.lit(False)).alias("crlf"),
-        F.size(data).cast("long").alias("records"),
-        F.size(F.filter(data, lambda r: F.size(r) != F.size(header))).cast("long").alias("bad_records"),
+        F.col("header").alias("columns"),
+        F.coalesce(F.col("header") == standard, F.lit(False)).alias("standard"),
+        F.filter("header", lambda c: ~F.coalesce(F.array_contains(standard, c), F.lit(False))).alias("extra_columns"),
+        "crlf", "records", "bad_records",
     )
 
 

@@ -2,6 +2,7 @@ import csv
 import io
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starloom.plans import exports
@@ -130,3 +131,15 @@ def test_files_with_different_header_orders_bind_by_name(spark, tmp_path):
     got = sorted((r.client, r.name, r.date, r.hours, r.note, r.billable)
                  for r in csv_exports.parse_exports(files).collect())
     assert got == [("Acme", "Ann", "2024-01-02", "1.5", "n1", "Yes"), ("Acme", "Bob", "2024-01-03", "2.0", "n2", "No")]
+
+
+def test_records_leave_in_small_batches_however_many_files_come_at_once():
+    # Made-up files: 30 of 12,000 records each, in one batch.
+    body = "Client,Hours\n" + "Acme,1\n" * 12_000
+    files = pa.RecordBatch.from_pydict({"file_id": list(range(30)), "kind": ["time_entries"] * 30, "body": [body] * 30})
+    sizes, last = [], {}
+    for b in csv_exports._one_by_one(iter([files])):
+        sizes.append(b.num_rows)
+        last[b.column(0)[0].as_py()] = b.column(3)[-1].as_py()
+    assert max(sizes) <= csv_exports.BATCH_RECORDS and sum(sizes) == 360_000
+    assert last == dict.fromkeys(range(30), 12_000)
