@@ -95,6 +95,15 @@ def allocation_entry_pairs(
     return pair_rows(a, e, JOIN_KEYS, unmatched, max_broadcast_bytes)
 
 
+def with_row_id(rows: DataFrame, key_length: int = DEFAULT_KEY_LENGTH) -> DataFrame:
+    """Fact rows with their ``work_tracking_id``, which follows from the other ids and the date."""
+    wt_id = composite_key(
+        "client_id", "project_id", "task_id", "role_id", "person_id", iso_text("date"),
+        length=key_length,
+    )
+    return rows.select(wt_id.alias("work_tracking_id"), *FACT_COLUMNS[1:])
+
+
 def build_fact(
     allocations: DataFrame,
     entries: DataFrame,
@@ -132,8 +141,4 @@ def build_fact(
         F.col("note").alias("task_note"),
     )
     pairs = pair_rows(a, e, JOIN_KEYS, unmatched, max_broadcast_bytes)
-    wt_id = composite_key(
-        "client_id", "project_id", "task_id", "role_id", "person_id", iso_text("date"),
-        length=key_length,
-    )
-    return pairs.select(wt_id.alias("work_tracking_id"), *FACT_COLUMNS[1:])
+    return with_row_id(pairs, key_length)
