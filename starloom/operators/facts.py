@@ -112,13 +112,25 @@ def build_fact(
     max_broadcast_bytes: int | None = None,
     date_format: str | None = None,
 ) -> DataFrame:
-    """The work-tracking fact, 13 columns in ``FACT_COLUMNS`` order.
+    """The work-tracking fact, 13 columns in ``FACT_COLUMNS`` order (see ``fact_rows``)."""
+    return with_row_id(fact_rows(allocations, entries, unmatched, key_length, max_broadcast_bytes, date_format), key_length)
+
+
+def fact_rows(
+    allocations: DataFrame,
+    entries: DataFrame,
+    unmatched: str = "keep",
+    key_length: int = DEFAULT_KEY_LENGTH,
+    max_broadcast_bytes: int | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
+    """The fact without its row ids, for rows that are moved before ``with_row_id`` adds them.
 
     Dates are read in ``date_format`` (strict ``YYYY-MM-DD`` by default);
     other texts give null dates.
 
     Allocation-side keys and dates are computed once per allocation, before
-    the join; only the task key and the row id are computed per pair.
+    the join; only the row id is computed per pair.
     Dimension ids are recomputed from names rather than looked up, since
     each id is a pure function of its name.
     """
@@ -140,5 +152,4 @@ def build_fact(
         F.col("hours").cast("double").alias("hours_logged"),
         F.col("note").alias("task_note"),
     )
-    pairs = pair_rows(a, e, JOIN_KEYS, unmatched, max_broadcast_bytes)
-    return with_row_id(pairs, key_length)
+    return pair_rows(a, e, JOIN_KEYS, unmatched, max_broadcast_bytes).select(*FACT_COLUMNS[1:])

@@ -46,7 +46,7 @@ class TableSpec:
 
     def ddl(self, database: str) -> str:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in self.schema.fields)
-        stmt = f"CREATE TABLE IF NOT EXISTS `{database}`.`{self.name}` ({cols}) USING parquet"
+        stmt = f"CREATE TABLE IF NOT EXISTS `{database}`.`{self.name}` ({cols}) USING parquet OPTIONS (compression 'zstd')"
         if self.partition_by:
             stmt += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in self.partition_by) + ")"
         return stmt

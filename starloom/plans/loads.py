@@ -127,10 +127,13 @@ def star_bundle_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_bundle(built, STAR_SPECS)
 
 
-def clean_inputs(allocations: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean allocations and the entries (one per id) that pass every rule."""
+def clean_inputs(allocations: DataFrame, entries: DataFrame, copies: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Clean allocations and the entries (one per id) that pass every rule.
+
+    Without ``copies``, ``entries`` holds each entry once already.
+    """
     alloc = clean_allocations(allocations)
-    e = with_entry_reason(entries.distinct(), allocations)
+    e = with_entry_reason(entries.distinct() if copies else entries, allocations)
     return alloc, e.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -10,7 +10,7 @@ sorted files instead of one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,18 +53,29 @@ def laid_out(df: DataFrame, spec: TableSpec, ranges: bool = False) -> DataFrame:
     return df.sortWithinPartitions(*order)
 
 
+def arranged(df: DataFrame, spec: TableSpec, ranges: bool = False,
+             finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The declared columns of ``df``, laid out for writing.
+
+    ``finish`` adds columns that follow from the others, once the rows are where
+    they belong, so that these columns aren't moved.
+    """
+    return spec.conform(finish(laid_out(df, spec, ranges))) if finish else laid_out(spec.conform(df), spec, ranges)
+
+
 def write_table(df: DataFrame, spec: TableSpec, database: str, mode: str = "append",
-                file_format: str = "parquet", ranges: bool = False) -> None:
+                file_format: str = "parquet", ranges: bool = False,
+                finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write ``df`` into ``database.spec.name``, binding columns by name.
 
     ``file_format`` must match the table's when it already exists; for ``ranges``
-    see ``laid_out``.  Overwriting replaces an existing table's contents and never
+    see ``laid_out``, for ``finish`` see ``arranged``.  Overwriting replaces an existing table's contents and never
     drops the table, so that a stop at any point leaves one that the next run can
     overwrite again.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
-    out = laid_out(spec.conform(df), spec, ranges)
+    out = arranged(df, spec, ranges, finish)
     name = f"`{database}`.`{spec.name}`"
     if mode == "overwrite" and df.sparkSession.catalog.tableExists(name):
         if df.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() == "dynamic":

@@ -1,3 +1,6 @@
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import types as T
 
@@ -48,3 +51,15 @@ def test_star_releases_differ_by_the_change_feed(spark, sf0001):
         a, b = old[name], new[name].select(*old[name].columns)
         assert got[name] == (a.count(), b.count(), b.exceptAll(a).count(), a.exceptAll(b).count())
     assert got["fact_work_tracking"][2] > 0 and got["fact_work_tracking"][3] > 0
+
+
+def test_changes_are_counted_without_moving_whole_rows(spark):
+    schema = "a string, b string, x double, t timestamp"
+    at = datetime(2024, 1, 1, 0, 0, 0, 1)
+    before = [("1", None, 0.0, at), (None, "1", 1.5, at), ("null", None, None, None), ("n", "n", 2.0, at)]
+    after = [("1", None, -0.0, at), ("1", None, 1.5, at), (None, None, None, None), ("n", "n", 2.0, at.replace(microsecond=2))]
+    old, new = spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)
+    counted = releases.changes_between({"t": old}, {"t": new})
+    assert tuple(counted.first()) == ("t", 4, 4, 3, 3) == ("t", 4, 4, new.exceptAll(old).count(), old.exceptAll(new).count())
+    moved = re.findall(r"Exchange hashpartitioning\((.*?)\)", counted._jdf.queryExecution().executedPlan().toString())
+    assert moved and all("," not in keys.rpartition(",")[0] for keys in moved)  # one key, then the number of partitions
