@@ -20,7 +20,7 @@ from starloom.functions.dates import iso_date
 from starloom.operators.additive import ADDITIVE_FACT, build_additive_fact
 from starloom.operators.changes import apply_changes, snapshot_by_id
 from starloom.operators.dimensions import build_dimension, merge_dimension
-from starloom.operators.facts import FACT_CLUSTER_COLUMNS, JOIN_KEYS, build_fact
+from starloom.operators.facts import FACT_CLUSTER_COLUMNS, JOIN_KEYS, build_fact, fact_rows, with_row_id
 from starloom.operators.quality import clean_allocations, with_entry_reason
 from starloom.operators.validation import TableSpec, health_measures, schema_problems, table_health, validate_bundle
 from starloom.plans.star import build_star
@@ -226,12 +226,14 @@ def refresh_fact(
     wanted = dated.where(F.col("__at").isNull()).unionByName(
         dated.join(marks, F.col("__at") == F.col("__day"), "left_semi")).drop("__at")
     keys = entries.select(*JOIN_KEYS).dropna().distinct()
-    fresh = build_fact(allocations, wanted, unmatched="drop").unionByName(
-        build_fact(allocations.join(keys, list(JOIN_KEYS), "left_anti"), entries.limit(0)))
+    # Few rows, and read more than once: without the staging all keys would move each time.
+    lonely = staged(allocations.join(keys, list(JOIN_KEYS), "left_anti"), "unmatched_allocations")
+    fresh = fact_rows(allocations, wanted, unmatched="drop").unionByName(fact_rows(lonely, entries.limit(0)))
     # The fresh rows feed the write, the comparison and the list of emptied days.
     stored = spark.table(table)
-    fresh = staged(spec.conform(fresh).select(*stored.columns), "fresh_fact")
-    undated, old = fresh.where(F.col("date").isNull()), stored.where(F.col("date").isNull())
+    fresh = staged(fresh, "fresh_fact")
+    undated = spec.conform(with_row_id(fresh.where(F.col("date").isNull()))).select(*stored.columns)
+    old = stored.where(F.col("date").isNull())
     no_undated = undated.isEmpty()
     if no_undated or undated.exceptAll(old).isEmpty() and old.exceptAll(undated).isEmpty():
         fresh = fresh.where(F.col("date").isNotNull())
@@ -239,7 +241,7 @@ def refresh_fact(
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        warehouse.laid_out(fresh, spec).select(*stored.columns).write.mode("overwrite").insertInto(table)
+        warehouse.arranged(fresh, spec, finish=with_row_id).select(*stored.columns).write.mode("overwrite").insertInto(table)
     finally:
         spark.conf.set(key, previous)
     # Touched days that now hold no rows keep their old files; drop them.
@@ -252,6 +254,15 @@ def refresh_fact(
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
 
 
+def stored_snapshot(entries: DataFrame, database: str) -> DataFrame:
+    """One row per entry id, stored in buckets of ids, so that merging changes moves only the changes."""
+    spark, table = entries.sparkSession, f"`{database}`.`entry_snapshot`"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Neighbours with equal names take far less room, here and in the shuffles of later joins.
+    snapshot_by_id(entries).write.option("compression", "zstd").bucketBy(buckets, "entry_id").sortBy(*JOIN_KEYS).saveAsTable(table)
+    return spark.table(table)
+
+
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of the snapshot, then refresh only the days the changes touch."""
     _, database = _workspace(spark, "fact_refresh")
@@ -259,8 +270,8 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.ensure_tables(spark, database, {spec.name: spec})
     alloc = tables.allocations(spark, data_dir)
     # The deduplicated snapshot feeds the first load and every step of the refresh.
-    base = staged(snapshot_by_id(tables.time_entries(spark, data_dir)), "snapshot")
-    warehouse.write_table(build_fact(alloc, base), spec, database, "overwrite")
+    base = stored_snapshot(tables.time_entries(spark, data_dir), database)
+    warehouse.write_table(fact_rows(alloc, base), spec, database, "overwrite", finish=with_row_id)
     refresh_fact(alloc, base, tables.entry_updates(spark, data_dir), database, spec)
     return warehouse.read_stored(spark, database, spec)
 

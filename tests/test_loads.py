@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from starloom.operators.changes import apply_changes
 from starloom.operators.facts import FACT_CLUSTER_COLUMNS
 from starloom.plans import loads, sql
 from starloom.plans.star import build_star
@@ -183,3 +184,11 @@ def test_overwriting_again_after_a_stop_gives_the_same_tables(spark):
     for _ in range(2):
         warehouse.write_table(people, spec, database, "overwrite")
         assert warehouse.read_stored(spark, database, spec).count() == 2
+
+
+def test_changes_merge_into_the_stored_snapshot_without_moving_it(spark, sf0001):
+    db = _db(spark, "snapshot")
+    entries, changes = tables.time_entries(spark, sf0001), tables.entry_updates(spark, sf0001)
+    merged = apply_changes(loads.stored_snapshot(entries, db), changes)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1  # the changes
+    assert rows_of_spark(merged) == rows_of_spark(apply_changes(entries, changes))
